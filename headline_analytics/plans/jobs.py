@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headline_analytics.functions.text import is_clean_text
-from headline_analytics.operators import feeds, profile, scoring
-from headline_analytics.plans import serving, tables
-from headline_analytics.session import load_table
+from headline_analytics.operators import evaluation, features, feeds, models, profile, scoring, vectors
+from headline_analytics.plans import modeling, serving, tables
+from headline_analytics.session import load_table, output_dir
 from headline_analytics.sources import corpus as corpus_src
 from headline_analytics.sources import messages as msg
 
@@ -236,3 +236,162 @@ def publish_headlines(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_health_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Responses by outcome and headlines yielded, per feed and poll day."""
     return feeds.feed_health_report(tables.responses(spark, data_dir), tables.registry(spark, data_dir))
+
+
+# ---------------------------------------------------------------- evaluation of stored predictions
+
+
+def _stored_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return load_table(spark, data_dir, "eval_predictions").select("model", "label", "prediction")
+
+
+def summary_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy and weighted F1 of each stored model's hold-out predictions."""
+    return evaluation.summary_metrics(_stored_predictions(spark, data_dir), ["model"])
+
+
+def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-model confusion counts and rates, all nine cells."""
+    return evaluation.confusion_matrix(_stored_predictions(spark, data_dir), ["model"])
+
+
+def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-model, per-class precision, recall, F1, support, plus macro and weighted rows."""
+    return evaluation.classification_report(_stored_predictions(spark, data_dir), ["model"])
+
+
+def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored models ranked by held-out accuracy."""
+    m = summary_metrics(spark, data_dir).select("model", "accuracy", "f1")
+    return evaluation.rank_by_accuracy(m)
+
+
+def evaluate_weight_scorer(spark: SparkSession, data_dir: str, model: str = "lexicon_v1") -> DataFrame:
+    """The weight-table scorer's report against the corpus's hand labels."""
+    docs = tables.corpus_docs(spark, data_dir)
+    scored = scoring.WeightScorer(tables.weights(spark, data_dir), model).score(docs, text_col="text")
+    pairs = scored.select("label", F.col("prediction_result").alias("prediction"))
+    return evaluation.classification_report(pairs, [], with_accuracy=True)
+
+
+def evaluate_encoder_logits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Class decisions from an exported encoder's logits, reported against the corpus labels."""
+    decided = scoring.decide_class(load_table(spark, data_dir, "model_logits"))
+    docs = tables.corpus_docs(spark, data_dir).select(F.col("doc_id").alias("line_no"), "label")
+    pairs = decided.where(F.col("logits").isNotNull()).join(docs, "line_no").select(
+        "label", F.col("prediction_result").alias("prediction")
+    )
+    return evaluation.classification_report(pairs, [], with_accuracy=True)
+
+
+# ---------------------------------------------------------------- features and models
+
+
+def _prepared(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
+    return modeling.prepare(tables.corpus_docs(spark, data_dir), seed)
+
+
+def split_train_test(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
+    """Train / test assignment of every corpus document by a seeded hash of its id."""
+    return features.split_train_test(tables.corpus_docs(spark, data_dir), seed).select("doc_id", "label", "split")
+
+
+def majority_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The commonest train label predicted for every test document."""
+    return models.majority_baseline(split_train_test(spark, data_dir))
+
+
+def majority_baseline_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out accuracy and weighted F1 of the majority baseline."""
+    return evaluation.summary_metrics(majority_baseline(spark, data_dir), [])
+
+
+def count_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Term counts per document over the train vocabulary, in long form."""
+    return features.count_vectors(_prepared(spark, data_dir))
+
+
+def tfidf_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Smoothed, L2-normalised TF-IDF weights per document, in long form."""
+    return features.tfidf_vectors(_prepared(spark, data_dir))
+
+
+def mean_document_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean pretrained word vector of every corpus document."""
+    cleaned = tables.cleaned(spark, data_dir)
+    return features.mean_document_vectors(cleaned, load_table(spark, data_dir, "word_vectors"))
+
+
+def _trained(spark: SparkSession, data_dir: str, kind: str) -> modeling.Trained:
+    prepared = _prepared(spark, data_dir)
+    if kind == "count_vectors":
+        return modeling.train_count_logreg(prepared)
+    if kind == "tfidf_vectors":
+        return modeling.train_tfidf_logreg(prepared)
+    if kind == "mean_document_vectors":
+        return modeling.train_mean_vector_logreg(prepared, load_table(spark, data_dir, "word_vectors"))
+    raise ValueError(f"unknown feature table {kind!r}")
+
+
+def train_classifier(spark: SparkSession, data_dir: str, features_name: str = "count_vectors", out_dir: str | None = None) -> DataFrame:
+    """Logistic regression fitted on train rows, predicting the test documents; the model is saved."""
+    trained = _trained(spark, data_dir, features_name)
+    path = out_dir or output_dir(spark, "classifier")
+    models.save_classifier(trained.pipeline, path, {"features": features_name, "n_train": trained.n_train})
+    return trained.predictions
+
+
+def train_count_logreg(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out accuracy and weighted F1 of term counts plus logistic regression."""
+    return modeling.held_out_metrics(_trained(spark, data_dir, "count_vectors").predictions)
+
+
+def train_tfidf_logreg(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out accuracy and weighted F1 of TF-IDF plus logistic regression."""
+    return modeling.held_out_metrics(_trained(spark, data_dir, "tfidf_vectors").predictions)
+
+
+def train_mean_vector_logreg(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out accuracy and weighted F1 of mean word vectors plus logistic regression."""
+    return modeling.held_out_metrics(_trained(spark, data_dir, "mean_document_vectors").predictions)
+
+
+def persist_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Save the term-count classifier, reload it in a new session and score the test rows."""
+    trained = _trained(spark, data_dir, "count_vectors")
+    path = out_dir or output_dir(spark, "classifier")
+    settings = {"features": "count_vectors", "max_length": None, "n_train": trained.n_train}
+    models.save_classifier(trained.pipeline, path, settings)
+    fresh = spark.newSession()
+    pipeline, _ = models.load_classifier(fresh, path)
+    test = _prepared(fresh, data_dir).where(F.col("split") == "test")
+    return models.predict(pipeline, test)
+
+
+def export_weight_table(spark: SparkSession, data_dir: str, name: str = "count_logreg", out_dir: str | None = None) -> DataFrame:
+    """The term-count classifier as a weight table for the weight scorer, written and read back."""
+    trained = _trained(spark, data_dir, "count_vectors")
+    vectorizer, lr = trained.pipeline.stages
+    table = models.export_weight_table(spark, vectorizer, lr, name)
+    path = out_dir or output_dir(spark, "weights")
+    table.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def study_models(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every classical model fitted on one split and ranked by held-out accuracy."""
+    path = out_dir or output_dir(spark, "model-study")
+    return modeling.study_models(spark, tables.corpus_docs(spark, data_dir), load_table(spark, data_dir, "word_vectors"), path)
+
+
+# ---------------------------------------------------------------- document vectors
+
+
+def minmax_scale(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Embeddings with every dimension scaled to [0, 1]."""
+    return vectors.minmax_scale(load_table(spark, data_dir, "embeddings"))
+
+
+def hexbin_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-class hexagonal cell counts of the first two embedding dimensions."""
+    return vectors.hexbin_density(vectors.embedding_points(load_table(spark, data_dir, "embeddings")))

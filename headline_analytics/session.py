@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,18 +36,33 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
 
 
-def checkpoint_dir(spark: SparkSession) -> str:
-    """A fresh folder under the cluster's shared checkpoint directory.
+def shared_dir(spark: SparkSession) -> str:
+    """The cluster's shared folder for checkpoints and intermediate tables.
 
-    The folder comes from ``spark.checkpoint.dir`` (or the SparkContext's
-    checkpoint dir).  Callers that run outside a cluster must set it first.
+    It is ``spark.checkpoint.dir`` (or the SparkContext's checkpoint dir).
+    Only a local-mode session without one (a test or a laptop run) gets a
+    fresh temporary folder, recorded in the session so later calls reuse
+    it; on a cluster an unset folder is an error, because a machine-local
+    folder would not survive the loss of an executor.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        base = spark.sparkContext.getCheckpointDir()
-    if not base:
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if base:
+        return base.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
-    return base.rstrip("/") + "/headline-analytics-" + uuid.uuid4().hex
+    base = tempfile.mkdtemp(prefix="headline-analytics-")
+    spark.conf.set("spark.checkpoint.dir", base)
+    return base
+
+
+def checkpoint_dir(spark: SparkSession) -> str:
+    """A fresh folder under the shared folder (see :func:`shared_dir`)."""
+    return shared_dir(spark) + "/headline-analytics-" + uuid.uuid4().hex
+
+
+def output_dir(spark: SparkSession, name: str) -> str:
+    """A fresh folder for the tables one job run writes, under the shared folder."""
+    return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex}"
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
