@@ -98,15 +98,15 @@ def _outcome(shape: Column, doc: Column) -> Column:
     )
 
 
-def validate_responses(responses: DataFrame, registry: DataFrame) -> DataFrame:
-    """``response_id, feed, fetched_at, outcome`` for every response.
+def validate_responses(responses: DataFrame, registry: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``response_id, feed, fetched_at, outcome`` (plus ``keep`` columns) for every response.
 
     ``fetch_error`` when the fetch failed or the body is missing, ``malformed``
     when the body is not a JSON object, ``rejected`` when the shape's status
     test fails, otherwise ``ok``.
     """
     df = _parsed(attach_shape(responses, registry))
-    return df.select("response_id", "feed", "fetched_at", _outcome(F.col("shape"), F.col("_doc")).alias("outcome"))
+    return df.select("response_id", "feed", "fetched_at", _outcome(F.col("shape"), F.col("_doc")).alias("outcome"), *keep)
 
 
 def _keyed_titles(body: Column) -> Column:

@@ -6,15 +6,19 @@ operators over the folder's tables (``<data_dir>/<table>.parquet``).
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headline_analytics.functions.text import is_clean_text
 from headline_analytics.operators import evaluation, features, feeds, models, profile, scoring, vectors
-from headline_analytics.plans import modeling, serving, tables
+from headline_analytics.plans import ingest, modeling, serving, tables
 from headline_analytics.session import load_table, output_dir
 from headline_analytics.sources import corpus as corpus_src
 from headline_analytics.sources import messages as msg
+from headline_analytics.streaming import ingest as ingest_stream
+from headline_analytics.streaming import serving as stream_serving
 
 
 # ---------------------------------------------------------------- serving path
@@ -395,3 +399,105 @@ def minmax_scale(spark: SparkSession, data_dir: str) -> DataFrame:
 def hexbin_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-class hexagonal cell counts of the first two embedding dimensions."""
     return vectors.hexbin_density(vectors.embedding_points(load_table(spark, data_dir, "embeddings")))
+
+
+# ---------------------------------------------------------------- ingest and streaming
+
+
+def _table_path(data_dir: str, name: str) -> str:
+    return os.path.join(data_dir, f"{name}.parquet")
+
+
+def ingest_feed_responses(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Whole ingest job: validated, flattened, filtered headlines published as messages; rejects written."""
+    path = out_dir or output_dir(spark, "ingest")
+    return ingest.run_ingest(spark, _table_path(data_dir, "feed_responses"), tables.registry(spark, data_dir), path)
+
+
+def stream_ingest_feed_responses(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The ingest job as a checkpointed stream over landed responses, run until caught up."""
+    path = out_dir or output_dir(spark, "ingest-stream")
+    query = ingest_stream.start_ingest_stream(
+        spark,
+        _table_path(data_dir, "feed_responses"),
+        tables.registry(spark, data_dir),
+        path,
+        os.path.join(path, "_checkpoint"),
+        available_now=True,
+    )
+    query.awaitTermination()
+    return ingest_stream.read_ingest_output(spark, path, "headlines")
+
+
+def _records_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return msg.read_headline_stream(spark, path=_table_path(data_dir, "headline_messages"))
+
+
+def read_headline_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Headline records replayed as a stream from the earliest record, landed and read back."""
+    path = out_dir or output_dir(spark, "records")
+    query = (
+        _records_stream(spark, data_dir)
+        .writeStream.format("parquet")
+        .option("checkpointLocation", os.path.join(path, "_checkpoint"))
+        .trigger(availableNow=True)
+        .start(os.path.join(path, "table"))
+    )
+    query.awaitTermination()
+    return spark.read.parquet(os.path.join(path, "table"))
+
+
+def stream_sentiment(spark: SparkSession, data_dir: str, model: str = "lexicon_v1", out_dir: str | None = None) -> DataFrame:
+    """The serving stream run to the end of the landed records: scored rows appended to a table."""
+    path = out_dir or output_dir(spark, "scored-stream")
+    scorer = scoring.WeightScorer(tables.weights(spark, data_dir), model)
+    query = stream_serving.start_scoring_stream(
+        _records_stream(spark, data_dir), scorer, os.path.join(path, "table"), os.path.join(path, "_checkpoint"), available_now=True
+    )
+    query.awaitTermination()
+    return spark.read.parquet(os.path.join(path, "table"))
+
+
+def stream_sentiment_counts(spark: SparkSession, data_dir: str, model: str = "lexicon_v1", out_dir: str | None = None) -> DataFrame:
+    """Per-day sentiment counts kept as streaming state (3-day lateness bound), read when caught up."""
+    path = out_dir or output_dir(spark, "daily-counts-stream")
+    scorer = scoring.WeightScorer(tables.weights(spark, data_dir), model)
+    query = stream_serving.start_daily_counts_stream(
+        _records_stream(spark, data_dir), scorer, os.path.join(path, "table"), os.path.join(path, "_checkpoint"), available_now=True
+    )
+    query.awaitTermination()
+    return stream_serving.read_daily_counts(spark, os.path.join(path, "table"))
+
+
+def write_jdbc(
+    spark: SparkSession,
+    data_dir: str,
+    url: str | None = None,
+    table: str = "scored_headlines",
+    properties: dict | None = None,
+    model: str = "lexicon_v1",
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Scored micro-batches appended to a database table with their batch id, then read back.
+
+    Without a ``url`` the rows go to an embedded Derby database in the job's
+    output folder (no server), which is how the job is checked locally.
+    """
+    path = out_dir or output_dir(spark, "jdbc")
+    if url is None:
+        url = f"jdbc:derby:{os.path.join(path, 'db')};create=true"
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver", **(properties or {})} if url.startswith("jdbc:derby:") else dict(properties or {})
+    scorer = scoring.WeightScorer(tables.weights(spark, data_dir), model)
+    query = stream_serving.start_jdbc_stream(
+        _records_stream(spark, data_dir), scorer, url, table, os.path.join(path, "_checkpoint"), props, available_now=True
+    )
+    query.awaitTermination()
+    return spark.read.jdbc(url, table, properties=props)
+
+
+def write_monthly_table(spark: SparkSession, data_dir: str, model: str = "lexicon_v1", out_dir: str | None = None) -> DataFrame:
+    """The scored backlog stored partitioned by month, time-sorted within a month, and read back."""
+    path = out_dir or output_dir(spark, "monthly")
+    scored = score_message_backlog(spark, data_dir, model).select("news_text", "prediction_result", "timestamp", "month")
+    serving.write_monthly_table(scored, path)
+    return serving.read_monthly_table(spark, path)

@@ -36,6 +36,19 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
 
 
+def stream_parquet(reader, path: str) -> DataFrame:
+    """Open a Parquet file stream on ``path``.
+
+    A landing folder is streamed as it is.  A path naming one local Parquet
+    file (a table kept as a single file) is streamed as its folder narrowed
+    to that file name, since a file stream source must watch a folder.
+    """
+    if os.path.isfile(path):
+        folder, name = os.path.split(os.path.abspath(path))
+        return reader.option("pathGlobFilter", name).parquet(folder)
+    return reader.parquet(path)
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and intermediate tables.
 

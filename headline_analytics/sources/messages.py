@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from headline_analytics.functions.text import decode_json_string
+from headline_analytics.session import stream_parquet
 
 # Columns of a landed topic record, as the Kafka source delivers them.
 MESSAGE_SCHEMA = T.StructType(
@@ -132,7 +133,7 @@ def read_headline_stream(
     reader = spark.readStream.schema(MESSAGE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    stream = reader.parquet(path)
+    stream = stream_parquet(reader, path)
     if starting == "latest":
         # Files landed before the start are listed but filtered out, so only
         # records arriving after the query started are delivered.
