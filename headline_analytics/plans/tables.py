@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from headline_analytics.operators import profile
-from headline_analytics.session import load_table
+from headline_analytics.session import load_table, spread
 from headline_analytics.sources.corpus import corpus, read_labeled_csv
 
 
 def messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_table(spark, data_dir, "headline_messages")
+    """The landed headline records, spread over the cluster for decoding and scoring."""
+    return spread(load_table(spark, data_dir, "headline_messages"))
 
 
 def weights(spark: SparkSession, data_dir: str) -> DataFrame:

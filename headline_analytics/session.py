@@ -36,6 +36,20 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Give CPU-heavy row work at least ``min_partitions`` tasks.
+
+    A table held in a few large files scans as a few tasks; when the scan has
+    fewer partitions than the cluster's parallelism (the default), its rows
+    are dealt round-robin over that many.  A large table already scans as
+    many splits and is returned unchanged, so no shuffle is added at scale.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def stream_parquet(reader, path: str) -> DataFrame:
     """Open a Parquet file stream on ``path``.
 
