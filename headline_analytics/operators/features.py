@@ -70,20 +70,16 @@ def count_vectors(split_terms: DataFrame, vocab: DataFrame | None = None) -> Dat
     return counts.join(vocab.select("token"), "token", "left_semi").select("doc_id", "token", "tf")
 
 
-def smoothed_idf(vocab: DataFrame, n_train_docs: DataFrame) -> DataFrame:
-    """``token, idf`` with idf = ln((1 + N) / (1 + df)) + 1.
-
-    ``n_train_docs`` is a one-row DataFrame with column ``N``.
-    """
-    return vocab.crossJoin(F.broadcast(n_train_docs)).select(
-        "token", (F.log((1.0 + F.col("N")) / (1.0 + F.col("df"))) + 1.0).alias("idf")
-    )
+def smoothed_idf(vocab: DataFrame, n_train_docs: int) -> DataFrame:
+    """``token, idf`` with idf = ln((1 + N) / (1 + df)) + 1, N the number of train documents."""
+    n = F.lit(float(n_train_docs))
+    return vocab.select("token", (F.log((1.0 + n) / (1.0 + F.col("df"))) + 1.0).alias("idf"))
 
 
 def tfidf_vectors(split_terms: DataFrame) -> DataFrame:
     """``doc_id, token, weight``: tf * idf, L2-normalised per document."""
     vocab = vocabulary(split_terms)
-    n_train = split_terms.where(F.col("split") == "train").agg(F.count(F.lit(1)).alias("N"))
+    n_train = split_terms.where(F.col("split") == "train").count()
     idf = smoothed_idf(vocab, n_train)
     weighted = count_vectors(split_terms, vocab).join(idf, "token").withColumn("w", F.col("tf") * F.col("idf"))
     norms = weighted.groupBy("doc_id").agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("norm"))

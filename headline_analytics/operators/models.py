@@ -63,11 +63,13 @@ def majority_label(train: DataFrame) -> DataFrame:
 def majority_baseline(split: DataFrame) -> DataFrame:
     """``doc_id, label, prediction``: the majority train label for every test document.
 
-    The majority is a one-row aggregate broadcast to the test rows.
+    The majority is a one-row aggregate (partial counts per task, one row
+    per label after the shuffle); its single value is set on the test rows.
     """
-    best = majority_label(split.where(F.col("split") == "train"))
+    best = majority_label(split.where(F.col("split") == "train")).first()
+    majority = best["majority"] if best is not None else None
     test = split.where(F.col("split") == "test").select("doc_id", "label")
-    return test.crossJoin(F.broadcast(best)).select("doc_id", "label", F.col("majority").alias("prediction"))
+    return test.withColumn("prediction", F.lit(majority).cast("string"))
 
 
 def export_weight_table(
