@@ -138,3 +138,28 @@ def class_probabilities(decided: DataFrame, key: str = "logit_id") -> DataFrame:
         "probability",
         (F.col("probability") * 100.0).alias("percent"),
     )
+
+
+# Reference SQL (DuckDB dialect) over the exported ``model_logits`` table:
+# the overflow-safe softmax, the first highest class and its probability.
+
+DECIDE_CLASS_SQL = """
+WITH p AS (
+    SELECT logit_id, line_no,
+           list_transform(logits, lambda x: exp(x - list_max(logits))
+               / list_sum(list_transform(logits, lambda y: exp(y - list_max(logits))))) AS probabilities
+    FROM model_logits
+)
+SELECT logit_id, line_no, probabilities,
+       ['negative', 'neutral', 'positive'][list_position(probabilities, list_max(probabilities))] AS prediction_result,
+       list_max(probabilities) AS confidence
+FROM p
+"""
+
+CLASS_PROBABILITIES_SQL = """
+WITH d AS (""" + DECIDE_CLASS_SQL + """)
+SELECT logit_id, ['negative', 'neutral', 'positive'][i] AS label,
+       probabilities[i] AS probability, 100 * probabilities[i] AS percent
+FROM d CROSS JOIN generate_series(1, 3) t(i)
+WHERE probabilities IS NOT NULL
+"""

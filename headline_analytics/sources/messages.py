@@ -140,3 +140,27 @@ def read_headline_stream(
         started = datetime.datetime.now(datetime.timezone.utc).replace(tzinfo=None)
         stream = stream.where(F.col("_metadata.file_modification_time") > F.lit(started))
     return stream.select("msg_offset", "msg_partition", "produced_at", "msg_value")
+
+
+# Reference SQL (DuckDB dialect) over the landed ``headline_messages`` table,
+# stating the two decodings independently of the DataFrame code above.
+
+DECODE_MESSAGES_RAW_SQL = """
+SELECT msg_offset, produced_at, decode(msg_value) AS news_text FROM headline_messages
+"""
+
+DECODE_MESSAGES_SQL = """
+SELECT msg_offset, produced_at,
+       CASE WHEN v IS NULL OR v = 'null' THEN NULL
+            WHEN length(v) >= 2 AND starts_with(v, '"') AND ends_with(v, '"') AND json_valid(v)
+                 THEN json_extract_string(v, '$')
+            ELSE v END AS news_text
+FROM (SELECT msg_offset, produced_at, decode(msg_value) AS v FROM headline_messages)
+"""
+
+HEADLINE_REPEAT_COUNTS_SQL = """
+SELECT news_text, count(*) AS n, min(produced_at) AS first_at, max(produced_at) AS last_at
+FROM (""" + DECODE_MESSAGES_SQL + """)
+WHERE news_text IS NOT NULL
+GROUP BY news_text
+"""
