@@ -33,10 +33,13 @@ def write_ingest(headlines: DataFrame, rejected: DataFrame, out_dir: str, part:
     """Land the headline table, its keyless topic messages and the reject table under ``out_dir``.
 
     ``part`` names a sub-folder of each table (a stream writes one per
-    micro-batch); the write replaces only that folder.
+    micro-batch); the write replaces only that folder.  The messages are
+    derived from the written headline table, so the bodies are parsed once.
     """
-    headlines.write.mode("overwrite").parquet(os.path.join(out_dir, "headlines", part))
-    headlines.select(F.lit(None).cast("binary").alias("key"), F.col("msg_value").alias("value")).write.mode(
+    headlines_path = os.path.join(out_dir, "headlines", part)
+    headlines.write.mode("overwrite").parquet(headlines_path)
+    written = headlines.sparkSession.read.parquet(headlines_path)
+    written.select(F.lit(None).cast("binary").alias("key"), F.col("msg_value").alias("value")).write.mode(
         "overwrite"
     ).parquet(os.path.join(out_dir, "messages", part))
     rejected.write.mode("overwrite").parquet(os.path.join(out_dir, "rejects", part))
