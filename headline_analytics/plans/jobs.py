@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from headline_analytics.functions.text import is_clean_text
 from headline_analytics.operators import evaluation, features, feeds, models, profile, scoring, vectors
-from headline_analytics.plans import ingest, modeling, serving, tables
+from headline_analytics.plans import ingest, modeling, profiling, serving, tables
 from headline_analytics.session import load_table, output_dir
 from headline_analytics.sources import corpus as corpus_src
 from headline_analytics.sources import messages as msg
@@ -195,6 +195,12 @@ def approx_unique_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.approx_unique_words(tables.cleaned(spark, data_dir))
 
 
+def profile_corpus(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Whole profiling job: every class profile table written once; returns the class summary."""
+    path = out_dir or output_dir(spark, "profile")
+    return profiling.run_profile(spark, load_table(spark, data_dir, "corpus_lines"), path)
+
+
 # ---------------------------------------------------------------- feed ingest
 
 

@@ -140,3 +140,20 @@ def test_split_is_seeded_md5_and_independent_of_partitioning(spark, data_root):
     assert_same_rows([tuple(r) for r in actual.repartition(7).collect()], expected)
     share = sum(1 for e in expected if e[2] == "test") / len(expected)
     assert 0.15 < share < 0.25
+
+
+def test_profile_job_writes_every_table_equal_to_its_query(spark, data_root):
+    import tempfile
+
+    from headline_analytics.plans import profiling
+
+    data_dir = os.path.join(data_root, "odd")
+    out = tempfile.mkdtemp(prefix="profile-")
+    summary = jobs.profile_corpus(spark, data_dir, out_dir=out)
+    assert_same_rows([tuple(r) for r in summary.collect()], [tuple(r) for r in jobs.class_summary(spark, data_dir).collect()])
+    for name in profiling.PROFILE_TABLES:
+        written = spark.read.parquet(os.path.join(out, name))
+        expected = getattr(jobs, name)(spark, data_dir)
+        assert_same_rows([tuple(r) for r in written.select(*expected.columns).collect()], [tuple(r) for r in expected.collect()])
+    quarantined = {r["line_no"] for r in spark.read.parquet(os.path.join(out, "quarantine")).collect()}
+    assert quarantined == {r["line_no"] for r in jobs.corpus_quarantine(spark, data_dir).collect()}
