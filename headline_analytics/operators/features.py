@@ -9,7 +9,7 @@ transformers (no Python per row).
 
 from __future__ import annotations
 
-from pyspark.ml.feature import CountVectorizer, CountVectorizerModel, ElementwiseProduct, IDF, Normalizer
+from pyspark.ml.feature import CountVectorizer, CountVectorizerModel, ElementwiseProduct, IDF, Normalizer, Word2Vec
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.linalg import DenseVector
 from pyspark.ml.stat import Summarizer
@@ -107,6 +107,43 @@ def mean_document_vectors(cleaned: DataFrame, word_vectors: DataFrame, dim: int
     )
 
 
+# Word vectors learned from the corpus: 100 dimensions, a context window of
+# five words each side, every word kept (the corpus is short headlines).
+WORD_VECTOR_SIZE = 100
+WORD_VECTOR_WINDOW = 5
+
+
+def train_word_vectors(
+    split_words: DataFrame,
+    vector_size: int = WORD_VECTOR_SIZE,
+    window: int = WORD_VECTOR_WINDOW,
+    min_count: int = 1,
+    seed: int = 42,
+    num_partitions: int | None = None,
+) -> DataFrame:
+    """``token, vector``: skip-gram word vectors learned from the train documents' words.
+
+    MLlib's ``Word2Vec`` trains on the executors, one model slice per
+    partition, merged after each iteration; ``num_partitions`` defaults to
+    the cluster's parallelism so training is spread over the cluster rather
+    than one task.  Only the learned vocabulary (bounded by ``min_count``)
+    and its vectors are kept on the driver, never the documents.
+    """
+    train = split_words.where(F.col("split") == "train").select("words")
+    parts = num_partitions or split_words.sparkSession.sparkContext.defaultParallelism
+    w2v = Word2Vec(
+        vectorSize=vector_size,
+        windowSize=window,
+        minCount=min_count,
+        seed=seed,
+        numPartitions=parts,
+        inputCol="words",
+        outputCol="_w2v",
+    )
+    model = w2v.fit(train)
+    return model.getVectors().select(F.col("word").alias("token"), vector_to_array(F.col("vector")).alias("vector"))
+
+
 # ---------------------------------------------------------------- vector forms for MLlib
 
 

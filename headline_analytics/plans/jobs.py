@@ -340,6 +340,8 @@ def _trained(spark: SparkSession, data_dir: str, kind: str) -> modeling.Trained:
         return modeling.train_tfidf_logreg(prepared)
     if kind == "mean_document_vectors":
         return modeling.train_mean_vector_logreg(prepared, load_table(spark, data_dir, "word_vectors"))
+    if kind == "learned_word_vectors":
+        return modeling.train_word2vec_logreg(prepared)
     raise ValueError(f"unknown feature table {kind!r}")
 
 
@@ -366,6 +368,16 @@ def train_mean_vector_logreg(spark: SparkSession, data_dir: str) -> DataFrame:
     return modeling.held_out_metrics(_trained(spark, data_dir, "mean_document_vectors").predictions)
 
 
+def train_word_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """100-dimensional skip-gram word vectors (window 5) learned from the train documents' words."""
+    return features.train_word_vectors(_prepared(spark, data_dir))
+
+
+def train_word2vec_logreg(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out accuracy and weighted F1 of learned word vectors, averaged per document, plus logistic regression."""
+    return modeling.held_out_metrics(_trained(spark, data_dir, "learned_word_vectors").predictions)
+
+
 def persist_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Save the term-count classifier, reload it in a new session and score the test rows."""
     trained = _trained(spark, data_dir, "count_vectors")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from headline_analytics.operators import evaluation, features, models, profile
 from headline_analytics.session import cut_lineage
 
-MODEL_NAMES = ("count_logreg", "tfidf_logreg", "mean_vector_logreg", "majority")
+MODEL_NAMES = ("count_logreg", "tfidf_logreg", "mean_vector_logreg", "word2vec_logreg", "majority")
 
 
 @dataclass
@@ -82,6 +82,13 @@ def train_mean_vector_logreg(prepared: DataFrame, word_vectors: DataFrame) -> Tr
     return train_vector_logreg(vectors, prepared)
 
 
+def train_word2vec_logreg(prepared: DataFrame, seed: int = 42) -> Trained:
+    """Word vectors learned on train documents, averaged per document, plus logistic regression."""
+    word_vectors = cut_lineage(features.train_word_vectors(prepared, seed=seed))
+    vectors = features.mean_document_vectors(prepared, word_vectors)
+    return train_vector_logreg(vectors, prepared)
+
+
 def held_out_metrics(predictions: DataFrame) -> DataFrame:
     """``accuracy, f1`` of one model's held-out predictions."""
     return evaluation.summary_metrics(predictions, []).select("accuracy", "f1")
@@ -102,6 +109,7 @@ def study_models(spark: SparkSession, corpus: DataFrame, word_vectors: DataFrame
         "count_logreg": train_count_logreg(prepared),
         "tfidf_logreg": train_tfidf_logreg(prepared),
         "mean_vector_logreg": train_mean_vector_logreg(prepared, word_vectors),
+        "word2vec_logreg": train_word2vec_logreg(prepared, seed=42),
     }
     preds = [t.predictions.select(F.lit(name).alias("model"), "doc_id", "label", "prediction") for name, t in trained.items()]
     preds.append(models.majority_baseline(prepared).select(F.lit("majority").alias("model"), "doc_id", "label", "prediction"))
