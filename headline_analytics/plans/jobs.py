@@ -11,8 +11,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from headline_analytics.functions.labels import name_to_index
 from headline_analytics.functions.text import is_clean_text
-from headline_analytics.operators import evaluation, features, feeds, models, profile, scoring, vectors
+from headline_analytics.operators import evaluation, features, feeds, models, profile, scoring, subwords, vectors
 from headline_analytics.plans import ingest, modeling, profiling, serving, tables
 from headline_analytics.session import load_table, output_dir
 from headline_analytics.sources import corpus as corpus_src
@@ -368,6 +369,13 @@ def train_mean_vector_logreg(spark: SparkSession, data_dir: str) -> DataFrame:
     return modeling.held_out_metrics(_trained(spark, data_dir, "mean_document_vectors").predictions)
 
 
+def encode_subwords(spark: SparkSession, data_dir: str, max_length: int = subwords.MAX_LENGTH) -> DataFrame:
+    """WordPiece ids and attention mask of every corpus text, with its class index."""
+    docs = tables.corpus_docs(spark, data_dir).withColumn("class_index", name_to_index("label").cast("int"))
+    encoded = subwords.encode_subwords(docs, load_table(spark, data_dir, "wordpiece_vocab"), max_length)
+    return encoded.select("doc_id", "input_ids", "attention_mask", "class_index")
+
+
 def train_word_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """100-dimensional skip-gram word vectors (window 5) learned from the train documents' words."""
     return features.train_word_vectors(_prepared(spark, data_dir))
