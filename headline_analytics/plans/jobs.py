@@ -17,6 +17,7 @@ from headline_analytics.operators import evaluation, features, feeds, models, pr
 from headline_analytics.plans import ingest, modeling, profiling, serving, tables
 from headline_analytics.session import load_table, output_dir
 from headline_analytics.sources import corpus as corpus_src
+from headline_analytics.sources import feeds as feed_src
 from headline_analytics.sources import messages as msg
 from headline_analytics.streaming import ingest as ingest_stream
 from headline_analytics.streaming import serving as stream_serving
@@ -434,6 +435,12 @@ def _table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
+def fetch_feeds(spark: SparkSession, data_dir: str, out_dir: str | None = None, poll_id: int = 0, timeout: float = 5.0) -> DataFrame:
+    """One poll of every enabled feed request, landed with its fetch time and any transport error."""
+    path = out_dir or output_dir(spark, "responses")
+    return feed_src.poll_feeds(spark, tables.registry(spark, data_dir), path, poll_id, timeout)
+
+
 def ingest_feed_responses(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Whole ingest job: validated, flattened, filtered headlines published as messages; rejects written."""
     path = out_dir or output_dir(spark, "ingest")

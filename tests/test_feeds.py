@@ -134,3 +134,29 @@ def test_merge_feeds(spark, data_root, folder):
     _, flat = brute_force(data_dir)
     expected = [row for _, tf, row in flat if not (tf and not clean(row[3]))]
     assert_same_rows([tuple(r) for r in jobs.merge_feeds(spark, data_dir).collect()], expected)
+
+
+def test_poll_lands_bodies_and_errors(spark, tmp_path):
+    from headline_analytics.operators import feeds as feed_ops
+    from headline_analytics.sources import feeds as feed_src
+
+    # A made-up feed page served from a local file, and a made-up host
+    # under the reserved .test domain, which never resolves.
+    page = tmp_path / "page.json"
+    page.write_text('{"status": "ok", "articles": [{"title": "Made-up headline"}]}')
+    registry = spark.createDataFrame(
+        [
+            (1, "local", page.as_uri(), {}, "articles", False, True),
+            (2, "unreachable", "http://feeds.example.test/news", {"q": "markets"}, "articles", False, True),
+            (3, "disabled", page.as_uri(), {}, "articles", False, False),
+        ],
+        "request_id long, feed string, url string, params map<string,string>, shape string, text_filter boolean, enabled boolean",
+    )
+    landed = feed_src.poll_feeds(spark, registry, str(tmp_path / "out"), poll_id=7, timeout=2)
+    rows = {r["feed"]: r for r in landed.collect()}
+    assert set(rows) == {"local", "unreachable"}
+    assert rows["local"]["response_id"] == 7_000_001 and rows["local"]["error"] is None
+    assert rows["unreachable"]["body"] is None and rows["unreachable"]["error"]
+    outcomes = {r["feed"]: r["outcome"] for r in feed_ops.validate_responses(landed, registry).collect()}
+    assert outcomes == {"local": "ok", "unreachable": "fetch_error"}
+    assert feed_src.request_url("http://h.test/a?x=1", {"b": "2 3"}) == "http://h.test/a?x=1&b=2+3"
