@@ -43,13 +43,22 @@ def polarity_to_name(polarity: Column | str) -> Column:
     return F.try_element_at(_literal_map({v: k for k, v in POLARITY.items()}), _col(polarity).cast("int"))
 
 
-def softmax(scores: Column | str) -> Column:
+def softmax(scores: Column | str, size: int | None = None) -> Column:
     """Softmax of an array of class scores, computed without overflow.
 
     The largest score is subtracted before exponentiating, so scores such as
-    ``[1000, 0, 1001]`` stay finite.  A null array gives null.
+    ``[1000, 0, 1001]`` stay finite.  A null array gives null.  When every
+    array is known to hold ``size`` scores, the softmax is built from plain
+    element expressions, which compile into the generated code of the stage
+    instead of running as interpreted lambdas.
     """
     s = _col(scores)
+    if size is not None:
+        elems = [F.element_at(s, i + 1) for i in range(size)]
+        top = F.greatest(*elems) if size > 1 else elems[0]
+        exps = [F.exp(e - top) for e in elems]
+        total = sum(exps[1:], exps[0])
+        return F.when(s.isNotNull(), F.array(*[e / total for e in exps]))
     top = F.array_max(s)
     exps = F.transform(s, lambda x: F.exp(x - top))
     total = F.aggregate(exps, F.lit(0.0).cast("double"), lambda acc, x: acc + x)

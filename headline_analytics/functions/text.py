@@ -24,6 +24,10 @@ ALPHABETIC_PATTERN = r"\A\p{L}+\z"
 # separators, among them the no-break space), and the punctuation . , ! ? ' " ( ) -
 CLEAN_TEXT_PATTERN = r"""\A[A-Za-z0-9\t-\r\x1c-\x1f\x85\p{Z}.,!?'"()\-]*\z"""
 
+# The inside of a JSON string literal that needs no decoding: no backslash,
+# no double quote and no control character.
+PLAIN_LITERAL_PATTERN = r'\A[^"\\\x00-\x1f]*\z'
+
 # Frequency rows whose token holds a digit or one of / = + . _ - are dropped
 # by drop_symbol_tokens.
 SYMBOL_TOKEN_PATTERN = r"[0-9/=+._\-]"
@@ -77,9 +81,13 @@ def decode_json_string(text: Column | str) -> Column:
     """
     t = _col(text)
     quoted = (F.length(t) >= 2) & t.startswith('"') & t.endswith('"')
+    inner = F.substring(t, F.lit(2), F.length(t) - 2)
     decoded = F.try_variant_get(F.try_parse_json(t), "$", "string")
     return (
         F.when(t.isNull() | (t == F.lit("null")), F.lit(None).cast("string"))
+        # A literal without escapes, inner quotes or control characters is
+        # its inner text; only the rest goes through the JSON parser.
+        .when(quoted & inner.rlike(PLAIN_LITERAL_PATTERN), inner)
         .when(quoted, F.coalesce(decoded, t))
         .otherwise(t)
     )

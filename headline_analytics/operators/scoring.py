@@ -40,22 +40,22 @@ class WeightScorer:
         self.model = model
         table = weights.where(F.col("model") == model).select("term", "class_index", "weight")
         self.table = table
-        # The weight table has one row per (term, class); size it before
-        # deciding whether it may be inlined into the plan.
-        n_terms = table.where(F.col("term").isNotNull()).select("term").distinct().count()
-        self.n_terms = n_terms
-        self.inline = n_terms <= inline_term_limit
-        intercepts = {r["class_index"]: float(r["weight"]) for r in table.where(F.col("term").isNull()).collect()}
-        self.intercepts = [intercepts.get(c, 0.0) for c in range(N_CLASSES)]
+        # One row per term (null for the intercepts) with its class weights,
+        # fetched in one job and never more than limit + 1 rows, so the size
+        # check itself is bounded; a larger table is scored by a join.
+        per_term = table.groupBy("term").agg(
+            *[F.sum(F.when(F.col("class_index") == c, F.col("weight")).otherwise(0.0)).alias(f"w{c}") for c in range(N_CLASSES)]
+        )
+        rows = per_term.limit(inline_term_limit + 2).collect()
+        intercept_rows = [r for r in rows if r["term"] is None]
+        term_rows = [r for r in rows if r["term"] is not None]
+        self.inline = len(term_rows) <= inline_term_limit
+        if not self.inline:
+            intercept_rows = per_term.where(F.col("term").isNull()).collect()
+        self.intercepts = [float(intercept_rows[0][f"w{c}"]) if intercept_rows else 0.0 for c in range(N_CLASSES)]
         if self.inline:
-            rows = (
-                table.where(F.col("term").isNotNull())
-                .groupBy("term")
-                .agg(*[F.sum(F.when(F.col("class_index") == c, F.col("weight")).otherwise(0.0)).alias(f"w{c}") for c in range(N_CLASSES)])
-                .collect()
-            )
-            self._terms = [r["term"] for r in rows]
-            self._vectors = [[float(r[f"w{c}"]) for c in range(N_CLASSES)] for r in rows]
+            self._terms = [r["term"] for r in term_rows]
+            self._vectors = [[float(r[f"w{c}"]) for c in range(N_CLASSES)] for r in term_rows]
 
     def _weight_map(self) -> Column:
         keys = F.lit(self._terms).cast(T.ArrayType(T.StringType()))
@@ -85,7 +85,7 @@ class WeightScorer:
             scored = df.withColumn("_logits", self.logits_expr(words(F.col(text_col))))
         else:
             scored = self._score_by_join(df, text_col)
-        scored = scored.withColumn("_probs", softmax("_logits"))
+        scored = scored.withColumn("_probs", softmax("_logits", N_CLASSES))
         scored = scored.withColumn("prediction_result", index_to_name(argmax_index("_probs")))
         if keep_logits:
             scored = scored.withColumnRenamed("_logits", "logits").withColumnRenamed("_probs", "probabilities")
