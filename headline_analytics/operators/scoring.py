@@ -40,22 +40,26 @@ class WeightScorer:
         self.model = model
         table = weights.where(F.col("model") == model).select("term", "class_index", "weight")
         self.table = table
-        # One row per term (null for the intercepts) with its class weights,
-        # fetched in one job and never more than limit + 1 rows, so the size
-        # check itself is bounded; a larger table is scored by a join.
-        per_term = table.groupBy("term").agg(
-            *[F.sum(F.when(F.col("class_index") == c, F.col("weight")).otherwise(0.0)).alias(f"w{c}") for c in range(N_CLASSES)]
-        )
-        rows = per_term.limit(inline_term_limit + 2).collect()
-        intercept_rows = [r for r in rows if r["term"] is None]
-        term_rows = [r for r in rows if r["term"] is not None]
-        self.inline = len(term_rows) <= inline_term_limit
+        # The table has one row per (term, class), null terms being the
+        # intercepts.  One scan fetches at most the rows an inlinable table
+        # can have (plus one), so the size check itself is bounded; a larger
+        # table is scored by a join instead.
+        max_rows = N_CLASSES * (inline_term_limit + 1)
+        rows = table.limit(max_rows + 1).collect()
+        vectors: dict[str | None, list[float]] = {}
+        for r in rows:
+            if r["class_index"] is not None and 0 <= r["class_index"] < N_CLASSES and r["weight"] is not None:
+                vectors.setdefault(r["term"], [0.0] * N_CLASSES)[r["class_index"]] += float(r["weight"])
+        self.inline = len(rows) <= max_rows and len(vectors) - (None in vectors) <= inline_term_limit
         if not self.inline:
-            intercept_rows = per_term.where(F.col("term").isNull()).collect()
-        self.intercepts = [float(intercept_rows[0][f"w{c}"]) if intercept_rows else 0.0 for c in range(N_CLASSES)]
+            vectors = {None: [0.0] * N_CLASSES}
+            for r in table.where(F.col("term").isNull()).collect():
+                if r["class_index"] is not None and 0 <= r["class_index"] < N_CLASSES and r["weight"] is not None:
+                    vectors[None][r["class_index"]] += float(r["weight"])
+        self.intercepts = vectors.get(None, [0.0] * N_CLASSES)
         if self.inline:
-            self._terms = [r["term"] for r in term_rows]
-            self._vectors = [[float(r[f"w{c}"]) for c in range(N_CLASSES)] for r in term_rows]
+            self._terms = [t for t in vectors if t is not None]
+            self._vectors = [vectors[t] for t in self._terms]
 
     def _weight_map(self) -> Column:
         keys = F.lit(self._terms).cast(T.ArrayType(T.StringType()))
