@@ -149,13 +149,15 @@ def flatten_responses(shaped: DataFrame, shapes: tuple[str, ...] = SHAPES) -> Da
     Only accepted responses (``ok``) yield rows.  ``pos`` is the item's 0-based
     position in its array (member position for keyed bodies); skipped items
     keep their positions free.
+
+    Each body is parsed once.  The outcome gates the item array inside the
+    explode rather than filtering rows before it: a filter on the outcome
+    would be pushed below the parsing projection and parse every body again.
     """
     df = _parsed(shaped.where(F.col("shape").isin(*shapes)))
     shape, doc = F.col("shape"), F.col("_doc")
-    accepted = df.where(_outcome(shape, doc) == "ok")
-    items = accepted.select(
-        "feed", "response_id", "text_filter", F.posexplode_outer(_titles(shape, doc)).alias("pos", "headline")
-    )
+    titles = F.when(_outcome(shape, doc) == "ok", _titles(shape, doc))
+    items = df.select("feed", "response_id", "text_filter", F.posexplode(titles).alias("pos", "headline"))
     return items.where(_keeps(F.col("headline"))).select("feed", "response_id", F.col("pos").cast("int"), "headline")
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headline_analytics.operators import feeds
+from headline_analytics.session import spread
 from headline_analytics.sources.messages import encode_message_value
 
 
@@ -47,6 +48,6 @@ def write_ingest(headlines: DataFrame, rejected: DataFrame, out_dir: str, part:
 
 def run_ingest(spark: SparkSession, responses_path: str, registry: DataFrame, out_dir: str) -> DataFrame:
     """Read landed responses with an explicit schema, ingest them, and return the written headlines."""
-    responses = spark.read.schema(feeds.RESPONSE_SCHEMA).parquet(responses_path)
+    responses = spread(spark.read.schema(feeds.RESPONSE_SCHEMA).parquet(responses_path))
     write_ingest(headline_messages(responses, registry), rejects(responses, registry), out_dir)
     return spark.read.parquet(os.path.join(out_dir, "headlines"))

@@ -19,7 +19,8 @@ def weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_table(spark, data_dir, "feed_responses")
+    """The landed feed responses, spread over the cluster for JSON parsing."""
+    return spread(load_table(spark, data_dir, "feed_responses"))
 
 
 def registry(spark: SparkSession, data_dir: str) -> DataFrame:
