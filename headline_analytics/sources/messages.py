@@ -164,3 +164,14 @@ FROM (""" + DECODE_MESSAGES_SQL + """)
 WHERE news_text IS NOT NULL
 GROUP BY news_text
 """
+
+FILTER_CLEAN_TEXT_SQL = r"""
+SELECT msg_offset, news_text
+FROM (""" + DECODE_MESSAGES_SQL + r""")
+WHERE regexp_full_match(news_text, '[A-Za-z0-9\t-\r\x1c-\x1f\x{85}\p{Z}.,!?''"()\-]*')
+"""
+
+STAMP_PROCESSING_TIME_SQL = """
+SELECT msg_offset, news_text, date_trunc('second', produced_at) AS timestamp
+FROM (""" + DECODE_MESSAGES_SQL + """)
+"""
