@@ -46,16 +46,19 @@ def headline_repeat_counts(decoded: DataFrame) -> DataFrame:
     """How often each exact headline text was published, with first and last time.
 
     A plain ``groupBy`` with map-side partial aggregation: a hot headline
-    collapses to one partial row per task before the shuffle.
+    collapses to one partial row per task before the shuffle.  The null
+    text group is dropped by its zero count after the aggregation; a filter
+    on the text before it would be pushed below the decoding projection and
+    decode every value twice.
     """
     return (
-        decoded.where(F.col("news_text").isNotNull())
-        .groupBy("news_text")
+        decoded.groupBy("news_text")
         .agg(
-            F.count(F.lit(1)).alias("n"),
+            F.count("news_text").alias("n"),
             F.min("produced_at").alias("first_at"),
             F.max("produced_at").alias("last_at"),
         )
+        .where(F.col("n") > 0)
     )
 
 
