@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from headline_analytics.functions.labels import name_to_index
 from headline_analytics.functions.text import is_clean_text
-from headline_analytics.operators import evaluation, features, feeds, models, profile, scoring, subwords, vectors
+from headline_analytics.operators import evaluation, features, feeds, models, paragraphs, profile, scoring, subwords, vectors
 from headline_analytics.plans import ingest, modeling, profiling, serving, tables
 from headline_analytics.session import load_table, output_dir
 from headline_analytics.sources import corpus as corpus_src
@@ -344,6 +344,8 @@ def _trained(spark: SparkSession, data_dir: str, kind: str) -> modeling.Trained:
         return modeling.train_mean_vector_logreg(prepared, load_table(spark, data_dir, "word_vectors"))
     if kind == "learned_word_vectors":
         return modeling.train_word2vec_logreg(prepared)
+    if kind == "paragraph_vectors":
+        return modeling.train_doc2vec_logreg(prepared)
     raise ValueError(f"unknown feature table {kind!r}")
 
 
@@ -387,6 +389,16 @@ def train_word2vec_logreg(spark: SparkSession, data_dir: str) -> DataFrame:
     return modeling.held_out_metrics(_trained(spark, data_dir, "learned_word_vectors").predictions)
 
 
+def paragraph_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One 100-dimensional learned vector per corpus document (window 2), in the manner of Paragraph Vector."""
+    return paragraphs.paragraph_vectors(_prepared(spark, data_dir))
+
+
+def train_doc2vec_logreg(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out accuracy and weighted F1 of paragraph vectors plus logistic regression."""
+    return modeling.held_out_metrics(_trained(spark, data_dir, "paragraph_vectors").predictions)
+
+
 def persist_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Save the term-count classifier, reload it in a new session and score the test rows."""
     trained = _trained(spark, data_dir, "count_vectors")

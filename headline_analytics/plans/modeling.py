@@ -15,7 +15,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from headline_analytics.operators import evaluation, features, models, profile
+from headline_analytics.operators import evaluation, features, models, paragraphs, profile
 from headline_analytics.session import cut_lineage
 
 MODEL_NAMES = ("count_logreg", "tfidf_logreg", "mean_vector_logreg", "word2vec_logreg", "majority")
@@ -89,6 +89,12 @@ def train_word2vec_logreg(prepared: DataFrame, seed: int = 42) -> Trained:
     return train_vector_logreg(vectors, prepared)
 
 
+def train_doc2vec_logreg(prepared: DataFrame, seed: int = 42) -> Trained:
+    """Paragraph vectors (word vectors learned on train documents, held fixed) plus logistic regression."""
+    vectors = cut_lineage(paragraphs.paragraph_vectors(prepared, seed=seed))
+    return train_vector_logreg(vectors, prepared)
+
+
 def held_out_metrics(predictions: DataFrame) -> DataFrame:
     """``accuracy, f1`` of one model's held-out predictions."""
     return evaluation.summary_metrics(predictions, []).select("accuracy", "f1")
