@@ -5,10 +5,11 @@
    so a group of exact copies costs as much as one document.
 2. Signatures are cut into 32 bands of 5 slots.  Nodes that share a band are
    compared; a pair at the threshold is missed with a chance of about 0.0002.
-3. In each band group the members are compared with a few hubs, those with
-   most company first, not with each other.  While a group still spans several
-   components it gets more hubs, until all of its members have been compared
-   or are connected anyway.  No group is ever expanded into all its pairs.
+3. In each band group every member is compared with one hub, the member with most
+   company in all groups.  Where a group still spans several components, those
+   outside its largest component are compared with the other components' members.
+   That covers every pair that is not connected already.  One bit of each slot tells
+   most unlike members apart within the join, so large groups do not expand.
 4. A comparison counts the two full shingle sets.  The links are grouped by
    union-find (see ``components``).
 """
@@ -20,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headline_analytics.llm.components import connected_components
@@ -36,7 +37,8 @@ SLOTS = BANDS * BAND_SLOTS
 SLOT_SEEDS = np.arange(1, SLOTS + 1, dtype=np.uint64) * MULTIPLIER
 #: Shingles that are signed at once; bounds the memory of a task.
 BATCH_SHINGLES = 200_000
-HUB_GROWTH = 8
+#: Slots whose last bits may differ.  At the threshold 20 of 160 do, with a deviation of 4.
+DIFFERENT_BITS = 40
 
 
 def super_minhash(elements: np.ndarray, owner: np.ndarray, sets: int, slots: int = SLOTS) -> np.ndarray:
@@ -82,6 +84,8 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         signature = super_minhash(np.concatenate(sets), owner, len(sets))
         bands = (signature.reshape(len(sets), BANDS, BAND_SLOTS) * powers).sum(axis=2, dtype=np.uint64)
         bands = mix(bands + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
+        bits = np.zeros((len(sets), 24), np.uint8)
+        bits[:, : SLOTS // 8] = np.packbits((signature & np.uint64(1)).astype(np.uint8), axis=1)
         full = [len(x) > 0 for x in sets]
         return pa.record_batch(
             {
@@ -89,6 +93,7 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 "n_shingles": pa.array([len(x) for x in sets], pa.int64()),
                 "set_key": pa.array([set_key(x) if len(x) else None for x in sets], pa.binary()),
                 "bands": pa.array([b if ok else None for b, ok in zip(bands, full, strict=True)], pa.list_(pa.int64())),
+                "bits": pa.array(list(bits.view(np.int64)), pa.list_(pa.int64())),
             }
         )
 
@@ -146,15 +151,15 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     sketches = materialize(
-        texts.mapInArrow(_sketches, "doc_id long, n_shingles long, set_key binary, bands array<long>"), "sketches"
+        texts.mapInArrow(_sketches, "doc_id long, n_shingles long, set_key binary, bands array<long>, bits array<long>"), "sketches"
     )
     distinct = (
         sketches.where("set_key IS NOT NULL")
         .groupBy("set_key")
-        .agg(F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n"), F.first("bands").alias("bands"))
+        .agg(F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n"), F.first("bands").alias("bands"), F.first("bits").alias("bits"))
     )
     nodes = materialize(distinct.withColumn("node", F.monotonically_increasing_id()), "nodes")
-    groups = nodes.select("node", "n", F.explode("bands").alias("band"))
+    groups = nodes.select("node", "n", "bits", F.explode("bands").alias("band"))
     sizes = groups.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
     members = materialize(groups.join(sizes, "band"), "members")
     company = members.groupBy("node").agg(F.sum("size").alias("company"))
@@ -179,44 +184,34 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 
 def _verified_links(members: DataFrame, company: DataFrame, sets: DataFrame) -> DataFrame:
-    """All links that the band groups need; ``members`` has ``band, node, n, size``."""
-    rank = F.row_number().over(Window.partitionBy("band").orderBy(F.desc("company"), "node"))
-    spark = members.sparkSession
-    labels, found, done, hubs = None, None, 0, 1
-    active = members
-    while True:
-        if labels is not None:
-            labelled = members.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
-            mixed = (
-                labelled.where(F.col("size") > done)
-                .groupBy("band")
-                .agg(F.min("component").alias("low"), F.max("component").alias("high"))
-                .where("low <> high")
-            )
-            active = materialize(labelled.join(mixed.select("band"), "band", "left_semi"), "active")
-            if active.isEmpty():
-                return found
-        else:
-            active = members.withColumn("component", F.col("node"))
-        top = active.join(company, "node").withColumn("rank", rank).where(F.col("rank") <= hubs).where(F.col("rank") > done)
-        top = top.select("band", F.col("node").alias("hub"), F.col("n").alias("hub_n"), F.col("component").alias("hub_component"))
-        pairs = (
-            active.join(top, "band")
-            .where("component <> hub_component")
-            .where(100 * F.least("n", "hub_n") >= SIMILARITY_PERCENT * F.greatest("n", "hub_n"))
-            .select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b"))
-            .distinct()
-        )
-        checked = (
-            pairs.join(sets.toDF("a", "a_set"), "a")
-            .join(sets.toDF("b", "b_set"), "b")
-            .select("a", "b", "a_set", "b_set")
-            .mapInArrow(_links, "a long, b long")
-        )
-        new = materialize(checked, "found")
-        found = new if found is None else found.union(new)
-        labels = connected_components(found)
-        done, hubs = hubs, hubs * HUB_GROWTH
+    """All links that the band groups need; ``members`` has ``band, node, n, bits``."""
+    alone = members.select("band", "node", "n", "bits", F.col("node").alias("component"))
+    most = F.struct("company", "node")
+    hubs = alone.join(company, "node").groupBy("band").agg(F.max(F.struct(most.alias("most"), "n", "bits", "component")).alias("hub"))
+    hubs = hubs.select("band", F.col("hub.most.node").alias("node"), "hub.n", "hub.bits", "hub.component")
+    found = _compared(alone, hubs, sets)
+
+    labelled = alone.drop("component").join(connected_components(found), "node", "left")
+    labelled = materialize(labelled.withColumn("component", F.coalesce("component", "node")), "labelled")
+    parts = labelled.groupBy("band", "component").agg(F.count("*").alias("size"))
+    largest = parts.groupBy("band").agg(F.max(F.struct("size", "component"))["component"].alias("largest"), F.count("*").alias("parts"))
+    outside = labelled.join(largest.where("parts > 1"), "band").where("component <> largest").select(labelled.columns)
+    return found.union(_compared(labelled, outside, sets))
+
+
+def _compared(members: DataFrame, others: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links between members and others of the same band but different components."""
+    different = sum(F.bit_count(F.col("m.bits")[k].bitwiseXOR(F.col("o.bits")[k])) for k in range(3))
+    likely = (
+        (F.col("m.band") == F.col("o.band"))
+        & (F.col("m.component") != F.col("o.component"))
+        & (100 * F.least("m.n", "o.n") >= SIMILARITY_PERCENT * F.greatest("m.n", "o.n"))
+        & (different <= DIFFERENT_BITS)
+    )
+    pairs = members.alias("m").join(others.alias("o"), likely)
+    pairs = pairs.select(F.least("m.node", "o.node").alias("a"), F.greatest("m.node", "o.node").alias("b")).distinct()
+    both = pairs.join(sets.toDF("a", "a_set"), "a").join(sets.toDF("b", "b_set"), "b")
+    return materialize(both.select("a", "b", "a_set", "b_set").mapInArrow(_links, "a long, b long"), "found")
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
