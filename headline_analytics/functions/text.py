@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 # one of - . / (so "7-day", "u.s." and "q3" stay single tokens), or any single
 # character that is not a letter, digit, underscore, separator or ASCII control
 # whitespace (punctuation, symbols, emoji).
-TOKEN_PATTERN = r"[\p{L}\p{N}_]+(?:[-./][\p{L}\p{N}_]+)*|[^\p{L}\p{N}_\p{Z}\t-\r]"
+# The repeats are possessive, so a token of thousands of joined parts needs no stack.
+TOKEN_PATTERN = r"[\p{L}\p{N}_]++(?:[-./][\p{L}\p{N}_]++)*+|[^\p{L}\p{N}_\p{Z}\t-\r]"
 
 # A word is a token made only of letters.
 ALPHABETIC_PATTERN = r"\A\p{L}+\z"
@@ -28,9 +29,12 @@ CLEAN_TEXT_PATTERN = r"""\A[A-Za-z0-9\t-\r\x1c-\x1f\x85\p{Z}.,!?'"()\-]*\z"""
 # no double quote and no control character.
 PLAIN_LITERAL_PATTERN = r'\A[^"\\\x00-\x1f]*\z'
 
+# A whole value that is one JSON string literal.
+JSON_LITERAL_PATTERN = r'\A"(?:[^"\\\x00-\x1f]++|\\(?:["\\/bfnrt]|u[0-9A-Fa-f]{4}))*+"\z'
+
 # Frequency rows whose token holds a digit or one of / = + . _ - are dropped
 # by drop_symbol_tokens.
-SYMBOL_TOKEN_PATTERN = r"[0-9/=+._\-]"
+SYMBOL_TOKEN_PATTERN = r"[\p{N}/=+._\-]"
 
 
 def _col(c: Column | str) -> Column:
@@ -88,6 +92,6 @@ def decode_json_string(text: Column | str) -> Column:
         # A literal without escapes, inner quotes or control characters is
         # its inner text; only the rest goes through the JSON parser.
         .when(quoted & inner.rlike(PLAIN_LITERAL_PATTERN), inner)
-        .when(quoted, F.coalesce(decoded, t))
+        .when(t.rlike(JSON_LITERAL_PATTERN), F.coalesce(decoded, t))
         .otherwise(t)
     )

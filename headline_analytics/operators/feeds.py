@@ -71,10 +71,16 @@ def attach_shape(responses: DataFrame, registry: DataFrame) -> DataFrame:
 
 
 def _parsed(df: DataFrame) -> DataFrame:
-    """Add ``_doc``: the body as a variant when it is a JSON object, else null."""
+    """Add ``_doc``: the body as a variant when it is wholly one JSON object, else null.
+
+    The parser stops after the first value, so the body is parsed as the first of
+    two array items: anything behind the object keeps the second from its place.
+    """
     body = F.col("body")
-    doc = F.try_parse_json(body)
-    is_object = F.ltrim(body).startswith("{")
+    pair = F.try_parse_json(F.concat(F.lit("["), body, F.lit(',"end of body"]')))
+    whole = F.try_variant_get(pair, "$[1]", "string") == "end of body"
+    doc = F.when(whole, F.try_variant_get(pair, "$[0]", "variant"))
+    is_object = body.rlike(r"\A[ \t\r\n]*\{")
     return df.withColumn("_doc", F.when(body.isNotNull() & is_object, doc))
 
 
@@ -112,17 +118,11 @@ def validate_responses(responses: DataFrame, registry: DataFrame, keep: tuple[st
 def _keyed_titles(body: Column) -> Column:
     """Titles of the top-level members of a keyed body, in document order.
 
-    ``from_json`` into ``map<string,string>`` keeps member order and keeps
-    non-object values as text instead of voiding the response; each value is
-    then parsed on its own and only objects with a string title count.
+    ``from_json`` into a map of variants keeps the members' order and types, and
+    only objects with a string title count.
     """
-    members = F.map_values(F.from_json(body, T.MapType(T.StringType(), T.StringType())))
-    return F.transform(
-        members,
-        lambda m: F.when(
-            F.ltrim(m).startswith("{"), _get_string(F.try_parse_json(m), "$.title")
-        ),
-    )
+    members = F.map_values(F.from_json(body, T.MapType(T.StringType(), T.VariantType())))
+    return F.transform(members, lambda m: _get_string(m, "$.title"))
 
 
 def _titles(shape: Column, doc: Column) -> Column:
@@ -162,10 +162,17 @@ def flatten_responses(shaped: DataFrame, shapes: tuple[str, ...] = SHAPES) -> Da
 
 
 def flatten_shape(responses: DataFrame, registry: DataFrame, shape: str) -> DataFrame:
-    """Flatten only the responses of feeds with the given shape."""
+    """Flatten only the responses of feeds with the given shape.
+
+    The character filter belongs to the ``sources`` and ``articles`` shapes; the
+    others keep every title here, whatever the registry says.
+    """
     if shape not in SHAPES:
         raise ValueError(f"unknown shape {shape!r}")
-    return flatten_responses(attach_shape(responses, registry), (shape,))
+    shaped = attach_shape(responses, registry)
+    if shape not in ("sources", "articles"):
+        shaped = shaped.withColumn("text_filter", F.lit(False))
+    return flatten_responses(shaped, (shape,))
 
 
 def merge_feeds(responses: DataFrame, registry: DataFrame) -> DataFrame:

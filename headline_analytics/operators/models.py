@@ -22,11 +22,10 @@ from pyspark.sql import functions as F
 
 from headline_analytics.functions.labels import CLASS_NAMES, argmax_index, index_to_name, name_to_index
 
-# Optimiser settings: at most 100 L-BFGS iterations, the usual default for
-# this model; each iteration is one pass over the (cached) train rows, so the
-# iteration cap bounds the job count however large the corpus is.
-MAX_ITER = 100
-TOLERANCE = 1e-6
+# The optimum is unique, so the fit runs until it converges; the iteration limit
+# only stops a fit that never would.  Each iteration is one pass over the train rows.
+MAX_ITER = 10_000
+TOLERANCE = 1e-9
 
 
 def fit_logistic_regression(train: DataFrame, features_col: str = "features", n_train: int | None = None) -> LogisticRegressionModel:

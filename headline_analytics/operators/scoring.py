@@ -7,77 +7,59 @@ a null ``term`` is the class intercept.  A text's class score is
 
 and the label is the arg-max of the softmax, the lowest class index on ties.
 
-Two physical strategies, chosen by the table's size:
-
-* **Inline map** (default for tables up to ``INLINE_TERM_LIMIT`` terms): the
-  weights become one literal ``map<string, array<double>>`` and each row is
-  scored by a single projection (``aggregate`` over its words).  No shuffle,
-  no join, the same plan on batch and streaming input, and a hot headline
-  costs nothing extra.
-* **Join** (larger tables): words are exploded with their row id, joined to
-  the weight table (Spark broadcasts it when it is under the broadcast
-  threshold, otherwise shuffles both sides, with AQE splitting skewed terms),
-  and summed back per row.
+The words of a text are looked up by hash in the table's vocabulary and counted,
+and the counts are multiplied with each class's weights.  The cost of a row does
+not depend on the size of the table, nothing is shuffled, and the plan is the same
+on batch and streaming input.  The table is held by the driver and every executor,
+like the coefficients of the model that it comes from.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
+from pyspark.ml.linalg import Vectors
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from headline_analytics.functions.labels import CLASS_NAMES, argmax_index, index_to_name, softmax
 from headline_analytics.functions.text import words
 
-INLINE_TERM_LIMIT = 50_000
 N_CLASSES = len(CLASS_NAMES)
 
 
 class WeightScorer:
     """A linear scorer over a weight table for one model."""
 
-    def __init__(self, weights: DataFrame, model: str = "lexicon_v1", inline_term_limit: int = INLINE_TERM_LIMIT):
+    def __init__(self, weights: DataFrame, model: str = "lexicon_v1"):
         self.model = model
-        table = weights.where(F.col("model") == model).select("term", "class_index", "weight")
-        self.table = table
-        # The table has one row per (term, class), null terms being the
-        # intercepts.  One scan fetches at most the rows an inlinable table
-        # can have (plus one), so the size check itself is bounded; a larger
-        # table is scored by a join instead.
-        max_rows = N_CLASSES * (inline_term_limit + 1)
-        rows = table.limit(max_rows + 1).collect()
-        vectors: dict[str | None, list[float]] = {}
+        known = F.col("class_index").between(0, N_CLASSES - 1) & F.col("weight").isNotNull()
+        rows = weights.where((F.col("model") == model) & known).select("term", "class_index", "weight").collect()
+        vectors: dict[str | None, list[float]] = {None: [0.0] * N_CLASSES}
         for r in rows:
-            if r["class_index"] is not None and 0 <= r["class_index"] < N_CLASSES and r["weight"] is not None:
-                vectors.setdefault(r["term"], [0.0] * N_CLASSES)[r["class_index"]] += float(r["weight"])
-        self.inline = len(rows) <= max_rows and len(vectors) - (None in vectors) <= inline_term_limit
-        if not self.inline:
-            vectors = {None: [0.0] * N_CLASSES}
-            for r in table.where(F.col("term").isNull()).collect():
-                if r["class_index"] is not None and 0 <= r["class_index"] < N_CLASSES and r["weight"] is not None:
-                    vectors[None][r["class_index"]] += float(r["weight"])
-        self.intercepts = vectors.get(None, [0.0] * N_CLASSES)
-        if self.inline:
-            self._terms = [t for t in vectors if t is not None]
-            self._vectors = [vectors[t] for t in self._terms]
-
-    def _weight_map(self) -> Column:
-        keys = F.lit(self._terms).cast(T.ArrayType(T.StringType()))
-        values = F.lit(self._vectors).cast(T.ArrayType(T.ArrayType(T.DoubleType())))
-        return F.map_from_arrays(keys, values)
-
-    def logits_expr(self, words_col: Column) -> Column:
-        """Class scores of a word array as an expression (inline strategy only)."""
-        if not self.inline:
-            raise ValueError("weight table too large to inline; use score()")
-        wmap = self._weight_map()
-        zero = F.array(*[F.lit(0.0) for _ in range(N_CLASSES)])
-        start = F.array(*[F.lit(v) for v in self.intercepts])
-        return F.aggregate(
-            words_col,
-            start,
-            lambda acc, w: F.zip_with(acc, F.coalesce(F.try_element_at(wmap, w), zero), lambda a, b: a + b),
-        )
+            vectors.setdefault(r["term"], [0.0] * N_CLASSES)[r["class_index"]] += float(r["weight"])
+        self.intercepts = vectors.pop(None)
+        terms = list(vectors) or [""]  # no word is empty
+        self._vectorizer = CountVectorizerModel.from_vocabulary(terms, inputCol="_words", outputCol="_counts")
+        self._weights = [
+            ElementwiseProduct(
+                scalingVec=Vectors.dense([vectors[t][c] if t in vectors else 0.0 for t in terms]),
+                inputCol="_counts",
+                outputCol=f"_weighted_{c}",
+            )
+            for c in range(N_CLASSES)
+        ]
+
+    def _logits(self, df: DataFrame, text_col: str) -> DataFrame:
+        """Add ``_logits``, null for null text."""
+        counted = self._vectorizer.transform(df.withColumn("_words", F.coalesce(words(F.col(text_col)), F.array().cast("array<string>"))))
+        for weights in self._weights:
+            counted = weights.transform(counted)
+        scores = [
+            F.aggregate(F.unwrap_udt(f"_weighted_{c}")["values"], F.lit(float(self.intercepts[c])), lambda total, x: total + x)
+            for c in range(N_CLASSES)
+        ]
+        scored = counted.withColumn("_logits", F.when(F.col(text_col).isNotNull(), F.array(*scores)))
+        return scored.drop("_words", "_counts", *(f"_weighted_{c}" for c in range(N_CLASSES)))
 
     def score(self, df: DataFrame, text_col: str = "news_text", keep_logits: bool = False) -> DataFrame:
         """Add ``prediction_result`` (and optionally ``logits``) to ``df``.
@@ -85,34 +67,12 @@ class WeightScorer:
         Null text gives a null label; text with no known word gets the
         intercepts' label.
         """
-        if self.inline:
-            scored = df.withColumn("_logits", self.logits_expr(words(F.col(text_col))))
-        else:
-            scored = self._score_by_join(df, text_col)
-        scored = scored.withColumn("_probs", softmax("_logits", N_CLASSES))
+        scored = self._logits(df, text_col).withColumn("_probs", softmax("_logits", N_CLASSES))
         scored = scored.withColumn("prediction_result", index_to_name(argmax_index("_probs")))
         if keep_logits:
-            scored = scored.withColumnRenamed("_logits", "logits").withColumnRenamed("_probs", "probabilities")
-            return scored
+            return scored.withColumnRenamed("_logits", "logits").withColumnRenamed("_probs", "probabilities")
         return scored.drop("_logits", "_probs")
 
-    def _score_by_join(self, df: DataFrame, text_col: str) -> DataFrame:
-        rid = "_score_row_id"
-        base = df.withColumn(rid, F.monotonically_increasing_id())
-        exploded = base.select(rid, F.explode(words(F.col(text_col))).alias("term"))
-        terms = self.table.where(F.col("term").isNotNull())
-        sums = (
-            exploded.join(terms, "term")
-            .groupBy(rid)
-            .agg(*[F.sum(F.when(F.col("class_index") == c, F.col("weight")).otherwise(0.0)).alias(f"s{c}") for c in range(N_CLASSES)])
-        )
-        start = [F.lit(v) for v in self.intercepts]
-        logits = F.when(
-            F.col(text_col).isNotNull(),
-            F.array(*[start[c] + F.coalesce(F.col(f"s{c}"), F.lit(0.0)) for c in range(N_CLASSES)]),
-        )
-        return base.join(sums, rid, "left").withColumn("_logits", logits).drop(rid, *[f"s{c}" for c in range(N_CLASSES)])
-
 
 def score_sentiment(decoded: DataFrame, weights: DataFrame, model: str = "lexicon_v1", text_col: str = "news_text") -> DataFrame:
     """Label each decoded headline negative, neutral or positive with a weight table."""

@@ -7,6 +7,7 @@ operators over the folder's tables (``<data_dir>/<table>.parquet``).
 from __future__ import annotations
 
 import os
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,25 +61,34 @@ def score_sentiment(spark: SparkSession, data_dir: str, model: str = "lexicon_v1
     return scored.select("msg_offset", "news_text", "prediction_result")
 
 
-def score_message_backlog(spark: SparkSession, data_dir: str, model: str = "lexicon_v1") -> DataFrame:
+def _scored_messages(spark: SparkSession, data_dir: str, model: str = "lexicon_v1") -> DataFrame:
     """Scored rows of every landed message, with record time as the clock and its month."""
     return serving.score_messages(tables.messages(spark, data_dir), tables.weights(spark, data_dir), model)
 
 
+def score_message_backlog(spark: SparkSession, data_dir: str, model: str = "lexicon_v1", out_dir: str | None = None) -> DataFrame:
+    """Every landed message scored into the month-partitioned table; a rerun replaces its months."""
+    path = out_dir or output_dir(spark, "backlog")
+    serving.write_monthly_table(_scored_messages(spark, data_dir, model), path)
+    return serving.read_monthly_table(spark, path)
+
+
 def daily_sentiment_counts(spark: SparkSession, data_dir: str, model: str = "lexicon_v1") -> DataFrame:
     """Headlines per UTC day and sentiment."""
-    scored = score_message_backlog(spark, data_dir, model)
+    scored = _scored_messages(spark, data_dir, model)
     return serving.daily_sentiment_counts(scored)
 
 
 def sentiment_by_period(spark: SparkSession, data_dir: str, period: str = "day") -> DataFrame:
     """Headlines per period and sentiment, with each label's share of its period."""
-    return serving.sentiment_by_period(score_message_backlog(spark, data_dir), period)
+    return serving.sentiment_by_period(_scored_messages(spark, data_dir), period)
 
 
 def latest_scored_rows(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
-    """The newest scored headlines."""
-    scored = score_message_backlog(spark, data_dir)
+    """The newest headlines, scored.  Only these are decoded and scored."""
+    records = serving.stamp_processing_time(load_table(spark, data_dir, "headline_messages"), "produced_at")
+    newest = serving.latest_scored_rows(records, n)
+    scored = serving.score_messages(newest, tables.weights(spark, data_dir))
     return serving.latest_scored_rows(scored.select("msg_offset", "news_text", "prediction_result", "timestamp"), n)
 
 
@@ -97,8 +107,10 @@ def class_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- corpus profiling
 
 
-def read_labeled_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parsed corpus records with their stable document id."""
+def read_labeled_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Parsed corpus records with their stable document id; the others go to a ``quarantine`` table."""
+    path = out_dir or output_dir(spark, "corpus")
+    corpus_quarantine(spark, data_dir).write.parquet(os.path.join(path, "quarantine"))
     return tables.documents(spark, data_dir)
 
 
@@ -206,9 +218,14 @@ def profile_corpus(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 # ---------------------------------------------------------------- feed ingest
 
 
-def validate_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Outcome of every landed feed response."""
-    return feeds.validate_responses(tables.responses(spark, data_dir), tables.registry(spark, data_dir))
+def validate_responses(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Outcome of every landed feed response; those that are not ok also go to a ``rejects`` table."""
+    path = out_dir or output_dir(spark, "validation")
+    checked = feeds.validate_responses(tables.responses(spark, data_dir), tables.registry(spark, data_dir), keep=("error",))
+    checked.write.parquet(os.path.join(path, "outcomes"))
+    outcomes = spark.read.schema(checked.schema).parquet(os.path.join(path, "outcomes"))
+    outcomes.where("outcome <> 'ok'").write.parquet(os.path.join(path, "rejects"))
+    return outcomes.drop("error")
 
 
 def _flatten(shape: str):
@@ -233,16 +250,28 @@ def merge_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds.merge_feeds(tables.responses(spark, data_dir), tables.registry(spark, data_dir))
 
 
-def publish_headlines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every merged headline encoded as a keyless UTF-8 JSON string message."""
+def publish_headlines(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, bootstrap_servers: str | None = None, topic: str = "headlines"
+) -> DataFrame:
+    """Publish every merged headline as a keyless UTF-8 JSON string message, and return the messages.
+
+    They are written to a folder and, if a broker is given, from there to its topic.
+    """
+    path = os.path.join(out_dir or output_dir(spark, "published"), "messages")
     merged = merge_feeds(spark, data_dir)
-    return merged.select(
+    messages = merged.select(
         "feed",
         "response_id",
         "pos",
         F.lit(None).cast("binary").alias("msg_key"),
         msg.encode_message_value("headline").alias("msg_value"),
     )
+    msg.land_messages(messages, path)
+    landed = spark.read.schema(messages.schema).parquet(path)
+    if bootstrap_servers:
+        records = landed.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"), F.lit(topic).alias("topic"))
+        msg.write_to_topic(records, bootstrap_servers)
+    return landed
 
 
 def feed_health_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -403,7 +432,8 @@ def persist_model(spark: SparkSession, data_dir: str, out_dir: str | None = None
     """Save the term-count classifier, reload it in a new session and score the test rows."""
     trained = _trained(spark, data_dir, "count_vectors")
     path = out_dir or output_dir(spark, "classifier")
-    settings = {"features": "count_vectors", "max_length": None, "n_train": trained.n_train}
+    longest = _prepared(spark, data_dir).where("split = 'train'").agg(F.max(F.size("words"))).first()[0]
+    settings = {"features": "count_vectors", "max_length": longest, "n_train": trained.n_train}
     models.save_classifier(trained.pipeline, path, settings)
     fresh = spark.newSession()
     pipeline, _ = models.load_classifier(fresh, path)
@@ -447,8 +477,12 @@ def _table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
-def fetch_feeds(spark: SparkSession, data_dir: str, out_dir: str | None = None, poll_id: int = 0, timeout: float = 5.0) -> DataFrame:
-    """One poll of every enabled feed request, landed with its fetch time and any transport error."""
+def fetch_feeds(spark: SparkSession, data_dir: str, out_dir: str | None = None, poll_id: int | None = None, timeout: float = 5.0) -> DataFrame:
+    """One poll of every enabled feed request, landed with its fetch time and any transport error.
+
+    Without a ``poll_id`` the poll is named by its start in milliseconds, so polls share no response ids.
+    """
+    poll_id = time.time_ns() // 1_000_000 if poll_id is None else poll_id
     path = out_dir or output_dir(spark, "responses")
     return feed_src.poll_feeds(spark, tables.registry(spark, data_dir), path, poll_id, timeout)
 
@@ -543,6 +577,6 @@ def write_jdbc(
 def write_monthly_table(spark: SparkSession, data_dir: str, model: str = "lexicon_v1", out_dir: str | None = None) -> DataFrame:
     """The scored backlog stored partitioned by month, time-sorted within a month, and read back."""
     path = out_dir or output_dir(spark, "monthly")
-    scored = score_message_backlog(spark, data_dir, model).select("news_text", "prediction_result", "timestamp", "month")
+    scored = _scored_messages(spark, data_dir, model).select("news_text", "prediction_result", "timestamp", "month")
     serving.write_monthly_table(scored, path)
     return serving.read_monthly_table(spark, path)

@@ -115,7 +115,6 @@ def study_models(spark: SparkSession, corpus: DataFrame, word_vectors: DataFrame
         "count_logreg": train_count_logreg(prepared),
         "tfidf_logreg": train_tfidf_logreg(prepared),
         "mean_vector_logreg": train_mean_vector_logreg(prepared, word_vectors),
-        "word2vec_logreg": train_word2vec_logreg(prepared, seed=42),
     }
     preds = [t.predictions.select(F.lit(name).alias("model"), "doc_id", "label", "prediction") for name, t in trained.items()]
     preds.append(models.majority_baseline(prepared).select(F.lit("majority").alias("model"), "doc_id", "label", "prediction"))

@@ -12,6 +12,7 @@ re-evaluating the plan would poll again.
 from __future__ import annotations
 
 import datetime
+import http.client
 import os
 import urllib.error
 import urllib.parse
@@ -25,8 +26,6 @@ from pyspark.sql import functions as F
 from headline_analytics.operators.feeds import RESPONSE_SCHEMA
 
 FETCH_TIMEOUT_SECONDS = 20
-# A body is cut at this many bytes (a feed page is normally far smaller).
-MAX_BODY_BYTES = 16 * 1024 * 1024
 
 
 def request_url(url: str, params: dict | None) -> str:
@@ -41,11 +40,9 @@ def fetch(url: str, timeout: float = FETCH_TIMEOUT_SECONDS) -> tuple[str | None,
     """``(body, error)`` of one GET; exactly one of them is null."""
     try:
         with urllib.request.urlopen(url, timeout=timeout) as resp:
-            raw = resp.read(MAX_BODY_BYTES + 1)
-        if len(raw) > MAX_BODY_BYTES:
-            return None, f"body larger than {MAX_BODY_BYTES} bytes"
+            raw = resp.read()
         return raw.decode("utf-8", errors="replace"), None
-    except (urllib.error.URLError, OSError, ValueError) as exc:
+    except (urllib.error.URLError, http.client.HTTPException, OSError, ValueError) as exc:
         return None, f"{type(exc).__name__}: {exc}"
 
 

@@ -69,12 +69,10 @@ def brute(text):
     return NAMES[probs.index(max(probs))]
 
 
-@pytest.mark.parametrize("inline_limit", [50_000, 0])
-def test_scorer_matches_python(spark, inline_limit):
+def test_scorer_matches_python(spark):
     weights = spark.createDataFrame(WEIGHTS, "model string, term string, class_index int, weight double")
     docs = spark.createDataFrame([(i, t) for i, t in enumerate(TEXTS)], "id long, news_text string")
-    scorer = scoring.WeightScorer(weights, "m", inline_term_limit=inline_limit)
-    assert scorer.inline == (inline_limit > 0)
+    scorer = scoring.WeightScorer(weights, "m")
     got = {r["id"]: r["prediction_result"] for r in scorer.score(docs).collect()}
     assert got == {i: brute(t) for i, t in enumerate(TEXTS)}
 
