@@ -19,7 +19,7 @@ JOINED_WORDS = 500
 #: A cut in front of a blank that follows ink never divides what the vocabulary's
 #: split pattern keeps together.  Other white space can join such blanks.
 _CHUNK = re.compile(r"[ \n]*[^ \n]+|[ \n]+")
-_OTHER_SPACE = re.compile(r"[\t\v\f\r\x1c-\x1f\x85\xa0  -     　]")
+_OTHER_SPACE = re.compile(r"[\t\v\f\r\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
 
 
 def vocabulary_path(folder: str | None = None) -> str:
