@@ -8,8 +8,9 @@
 3. In each band group every member is compared with one hub, the member with most
    company in all groups.  Where a group still spans several components, those
    outside its largest component are compared with the other components' members.
-   That covers every pair that is not connected already.  One bit of each slot tells
-   most unlike members apart within the join, so large groups do not expand.
+   That covers every pair that is not connected already.  Shingles that no other
+   compared member has bound the overlap from above, and one bit of each slot tells
+   most unlike members apart, both within the join, so large groups do not expand.
 4. A comparison counts the two full shingle sets.  The links are grouped by
    union-find (see ``components``).
 """
@@ -124,6 +125,13 @@ def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield pa.record_batch({"node": pa.array([node.as_py()], pa.int64()), "elements": pa.array([elements.tobytes()], pa.binary())})
 
 
+def _elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for node, elements in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+            shingle = np.frombuffer(elements.as_py(), np.int64)
+            yield pa.record_batch({"node": np.full(len(shingle), node), "shingle": shingle})
+
+
 def similar(a: np.ndarray, b: np.ndarray) -> bool:
     """Whether two sorted sets share the given percentage of their union."""
     shared = len(a) + len(b) - len(np.union1d(a, b))
@@ -185,27 +193,36 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 def _verified_links(members: DataFrame, company: DataFrame, sets: DataFrame) -> DataFrame:
     """All links that the band groups need; ``members`` has ``band, node, n, bits``."""
-    alone = members.select("band", "node", "n", "bits", F.col("node").alias("component"))
+    alone = members.select("band", "node", "n", F.col("n").alias("common"), "bits", F.col("node").alias("component"))
     most = F.struct("company", "node")
-    hubs = alone.join(company, "node").groupBy("band").agg(F.max(F.struct(most.alias("most"), "n", "bits", "component")).alias("hub"))
-    hubs = hubs.select("band", F.col("hub.most.node").alias("node"), "hub.n", "hub.bits", "hub.component")
+    hubs = alone.join(company, "node").groupBy("band").agg(F.max(F.struct(most.alias("most"), "n", "common", "bits", "component")).alias("hub"))
+    hubs = hubs.select("band", F.col("hub.most.node").alias("node"), "hub.n", "hub.common", "hub.bits", "hub.component")
     found = _compared(alone, hubs, sets)
 
     labelled = alone.drop("component").join(connected_components(found), "node", "left")
     labelled = materialize(labelled.withColumn("component", F.coalesce("component", "node")), "labelled")
     parts = labelled.groupBy("band", "component").agg(F.count("*").alias("size"))
     largest = parts.groupBy("band").agg(F.max(F.struct("size", "component"))["component"].alias("largest"), F.count("*").alias("parts"))
-    outside = labelled.join(largest.where("parts > 1"), "band").where("component <> largest").select(labelled.columns)
-    return found.union(_compared(labelled, outside, sets))
+    split = materialize(labelled.join(largest.where("parts > 1"), "band"), "split-groups")
+
+    compared = sets.join(split.select("node").distinct(), "node").mapInArrow(_elements, "node long, shingle long")
+    unique = compared.groupBy("shingle").agg(F.count("*").alias("owners"), F.min("node").alias("node")).where("owners = 1")
+    unique = unique.groupBy("node").agg(F.count("*").alias("own"))
+    split = split.join(unique, "node", "left").withColumn("common", F.col("n") - F.coalesce("own", F.lit(0)))
+    split = materialize(split, "bounded-groups")
+    return found.union(_compared(split, split.where("component <> largest"), sets))
 
 
 def _compared(members: DataFrame, others: DataFrame, sets: DataFrame) -> DataFrame:
-    """Links between members and others of the same band but different components."""
+    """Links between members and others of the same band but different components.
+
+    ``common`` is the most shingles that a node can share with any other.
+    """
     different = sum(F.bit_count(F.col("m.bits")[k].bitwiseXOR(F.col("o.bits")[k])) for k in range(3))
     likely = (
         (F.col("m.band") == F.col("o.band"))
         & (F.col("m.component") != F.col("o.component"))
-        & (100 * F.least("m.n", "o.n") >= SIMILARITY_PERCENT * F.greatest("m.n", "o.n"))
+        & ((100 + SIMILARITY_PERCENT) * F.least("m.common", "o.common") >= SIMILARITY_PERCENT * (F.col("m.n") + F.col("o.n")))
         & (different <= DIFFERENT_BITS)
     )
     pairs = members.alias("m").join(others.alias("o"), likely)
