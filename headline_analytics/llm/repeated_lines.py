@@ -25,7 +25,7 @@ SIMILARITY = 0.8
 #: Shorter lines, such as headings and list marks, recur by right and always stay.
 LEAST_WORDS = 5
 #: Word counts are kept by hash in so many places, enough to tell common words from rare ones.
-RARITY_PLACES = 4096
+RARITY_PLACES = 65536
 SAME_TEXT = "t.text_key = w.text_key AND t.doc_id <=> w.doc_id"
 
 
