@@ -4,7 +4,7 @@ An exact set-similarity join on the lines' distinct lower-cased words.  Each lin
 words are ordered by rarity.  Two lines whose sets share 80 % of their union must
 share one of the first, rarest words (prefix filter), be of similar length (length
 filter), have enough words left after the shared one (positional filter) and differ
-in few bits of a 64-bit map of their words (bitmap filter).  The pairs that remain
+in few bits of a 128-bit map of their words (bitmap filter).  The pairs that remain
 are verified on their whole word sets.
 
 Equal word sets are joined once, whatever their number.  Every line is first
@@ -45,9 +45,14 @@ def word_ranks(texts: DataFrame) -> Column:
     return F.split(F.lit(ranks), " ").cast("array<int>")
 
 
-def _mark(marks: Column, word: Column) -> Column:
-    """Flip one of 64 bits for a word.  Two lines differ in at least as many words as bits."""
-    return marks.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(word, F.lit(64)).cast("int")))
+def _marks(half: int) -> Column:
+    """Half of a map of 128 bits, of which each word flips one.  Two lines differ in at least as many words as bits."""
+
+    def flip(marks: Column, word: Column) -> Column:
+        place = word.bitwiseAND(F.lit(127)).cast("int") - 64 * half
+        return F.when(place.between(0, 63), marks.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), place))).otherwise(marks)
+
+    return F.aggregate("ordered", F.lit(0).cast("long"), flip)
 
 
 def _lines(texts: DataFrame) -> DataFrame:
@@ -67,19 +72,48 @@ def _lines(texts: DataFrame) -> DataFrame:
     return lines.where(n >= LEAST_WORDS).select(
         F.struct("doc_id", "line_no", "text_key").alias("origin"),
         F.xxhash64("ordered").alias("line_key"),
-        F.aggregate("ordered", F.lit(0).cast("long"), _mark).alias("marks"),
         n.alias("n"),
+        _marks(0).alias("low"),
+        _marks(1).alias("high"),
         F.slice("ordered", 1, F.floor(n * (1 - SIMILARITY) + 1e-9).cast("int") + 1).alias("rarest"),
     )
 
 
-def _possible() -> Column:
-    """The length, positional and bitmap filters for a word at places ``at`` and ``other_at`` of two sets."""
-    n, at, other_n, other_at = (F.col(x) for x in ("n", "at", "other_n", "other_at"))
+def _by_word(firsts: DataFrame) -> DataFrame:
+    """A row for each of a line's rarest words, with the word's place ``at`` in the order."""
+    return firsts.select("place", "n", "low", "high", F.posexplode("rarest").alias("at", "word"))
+
+
+def _possible(one: str, other: str) -> Column:
+    """The length, positional and bitmap filters for a word that two lines share."""
+    n, at, other_n, other_at = (F.col(f"{line}.{x}") for line in (one, other) for x in ("n", "at"))
     needed = F.ceil((n + other_n) * (SIMILARITY / (1 + SIMILARITY)) - 1e-9)
     similar_length = F.least(n, other_n) >= SIMILARITY * F.greatest(n, other_n) - 1e-9
     enough_after = F.least(at, other_at) + F.least(n - at, other_n - other_at) >= needed
-    return similar_length & enough_after & (F.bit_count(F.col("marks").bitwiseXOR(F.col("other_marks"))) <= n + other_n - 2 * needed)
+    different = sum(F.bit_count(F.col(f"{one}.{half}").bitwiseXOR(F.col(f"{other}.{half}"))) for half in ("low", "high"))
+    return similar_length & enough_after & (different <= n + other_n - 2 * needed)
+
+
+def _pairs_with_heads(firsts: DataFrame) -> DataFrame:
+    """Possible pairs of a line and the earliest line that has one of its rarest words."""
+    by_word = _by_word(firsts)
+    head = F.min(F.struct("place", "n", "at", "low", "high")).alias("head")
+    heads = by_word.groupBy("word").agg(head, F.count("*").alias("size")).where("size > 1").drop("size")
+    pairs = by_word.alias("line").join(materialize(heads, "head-lines"), "word")
+    return pairs.where("line.place > head.place").where(_possible("line", "head")).selectExpr("line.place AS place", "head.place AS other")
+
+
+def _pairs_of_unmatched(firsts: DataFrame, matched: DataFrame) -> DataFrame:
+    """Possible pairs of a line that is not in ``matched`` and any earlier line.
+
+    Matched lines have their place inverted, so they only serve as earlier lines.  Both
+    sides of the join then are the same rows, which are shuffled once.
+    """
+    marked = firsts.join(matched.withColumn("near", F.lit(True)), "place", "left")
+    by_word = _by_word(marked.withColumn("place", F.when(F.col("near"), F.bitwise_not("place")).otherwise(F.col("place"))))
+    pairs = by_word.alias("line").join(by_word.alias("earlier"), "word").where("line.place IS NOT NULL AND earlier.place IS NOT NULL")
+    earlier = F.greatest(F.col("earlier.place"), F.bitwise_not("earlier.place"))
+    return pairs.where((F.col("line.place") > earlier) & _possible("line", "earlier")).select(F.col("line.place").alias("place"), earlier.alias("other"))
 
 
 def _matching(pairs: DataFrame, firsts: DataFrame, texts: DataFrame) -> DataFrame:
@@ -114,20 +148,13 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """
     texts = keyed_texts(docs, id_col, text_col)
     lines = materialize(_lines(texts), "lines")
-    keys = lines.groupBy("line_key").agg(F.min("origin").alias("origin"))
-    firsts = lines.join(keys, ["line_key", "origin"]).dropDuplicates(["line_key"])
+    first = F.min(F.struct("origin", "n", "low", "high", "rarest")).alias("first")
+    firsts = lines.groupBy("line_key").agg(first).select("line_key", "first.*")
     firsts = firsts.repartitionByRange("origin").sortWithinPartitions("origin")
     firsts = materialize(firsts.withColumn("place", F.monotonically_increasing_id()), "first-lines")
 
-    # One exchange serves both the heads and the join with them.
-    by_word = firsts.select("place", "n", "marks", F.posexplode("rarest").alias("at", "word")).repartition("word")
-    heads = by_word.groupBy("word").agg(F.min("place").alias("head"), F.count("*").alias("size")).where("size > 1")
-    shared = materialize(by_word.join(heads.drop("size"), "word"), "shared-words")
-    other = shared.select("word", F.col("place").alias("other"), F.col("n").alias("other_n"), F.col("at").alias("other_at"), F.col("marks").alias("other_marks"), "head")
-    to_heads = shared.drop("head").join(other.where("other = head"), "word").where("place > other").where(_possible())
-    matched = _matching(to_heads, firsts, texts)
-    rest = shared.drop("head").join(matched, "place", "left_anti")
-    matched = matched.union(_matching(rest.join(other.where("other <> head"), "word").where("place > other").where(_possible()), firsts, texts))
+    matched = _matching(_pairs_with_heads(firsts), firsts, texts)
+    matched = matched.union(_matching(_pairs_of_unmatched(firsts, matched), firsts, texts))
 
     first = firsts.join(matched.withColumn("near", F.lit(True)), "place", "left").select("line_key", F.col("origin").alias("first"), "near")
     judged = lines.join(first, "line_key").where("near OR origin <> first").select("origin.*").distinct()
