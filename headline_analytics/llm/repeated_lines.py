@@ -30,7 +30,7 @@ SAME_TEXT = "t.text_key = w.text_key AND t.doc_id <=> w.doc_id"
 
 
 def words(line: Column) -> Column:
-    return F.array_distinct(F.filter(F.split(F.lower(line), r"\s+"), lambda x: x != ""))
+    return F.array_remove(F.array_distinct(F.split(F.lower(line), r"\s+")), "")
 
 
 def _place(word: Column) -> Column:
@@ -63,11 +63,10 @@ def _lines(texts: DataFrame) -> DataFrame:
         name = F.shiftrightunsigned(F.xxhash64(word), 16)
         return F.shiftleft(F.element_at(ranks, _place(word) + 1).cast("long"), 48) + name
 
-    def ordered(line: Column) -> Column:
-        return F.sort_array(F.transform(words(line), by_rarity))
-
-    # The words are ordered inside the generator, which computes them once for all that follows.
-    lines = texts.select("doc_id", "text_key", F.posexplode(F.transform(F.split("text", "\n"), ordered)).alias("line_no", "ordered"))
+    lines = texts.select("doc_id", "text_key", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    # A generator computes the ordered words once for all that follows.
+    ordered = F.sort_array(F.transform(words(F.col("line")), by_rarity))
+    lines = lines.select("doc_id", "text_key", "line_no", F.explode(F.array(ordered)).alias("ordered"))
     n = F.size("ordered")
     return lines.where(n >= LEAST_WORDS).select(
         F.struct("doc_id", "line_no", "text_key").alias("origin"),
