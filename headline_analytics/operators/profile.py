@@ -41,25 +41,21 @@ def class_counts(corpus: DataFrame) -> DataFrame:
     return corpus.groupBy("label").agg(F.count(F.lit(1)).alias("sample_n"))
 
 
-def class_summary(corpus: DataFrame, cleaned: DataFrame) -> DataFrame:
-    """``label, sample_n, chars_n, total_words, unique_words`` per class.
+def class_summary(docs: DataFrame) -> DataFrame:
+    """``label, sample_n, chars_n, total_words, unique_words`` per class of ``docs`` (``label, text, words``).
 
     ``chars_n`` is the length of the class's texts joined by single spaces,
     computed as ``sum(length) + sample_n - 1`` without building the string.
     Distinct words come from a (label, word) aggregate, partially combined
     before the shuffle.
     """
-    sizes = (
-        corpus.join(cleaned.select("doc_id", F.size("words").alias("word_n")), "doc_id")
-        .groupBy("label")
-        .agg(
-            F.count(F.lit(1)).alias("sample_n"),
-            F.sum(F.length("text")).alias("len_sum"),
-            F.sum("word_n").alias("total_words"),
-        )
+    sizes = docs.groupBy("label").agg(
+        F.count(F.lit(1)).alias("sample_n"),
+        F.sum(F.length("text")).alias("len_sum"),
+        F.sum(F.size("words")).alias("total_words"),
     )
     uniques = (
-        cleaned.select("label", F.explode("words").alias("word"))
+        docs.select("label", F.explode("words").alias("word"))
         .distinct()
         .groupBy("label")
         .agg(F.count(F.lit(1)).alias("unique_words"))
@@ -205,12 +201,13 @@ def length_histogram(lengths: DataFrame, bins: int = 10) -> DataFrame:
 def length_box_stats(lengths: DataFrame) -> DataFrame:
     """``label, q1, median, q3, whisker_lo, whisker_hi`` per class.
 
-    Exact linear-interpolated quartiles (Spark's ``percentile`` keeps a
-    value-count map, bounded by the number of distinct lengths), then the
-    most extreme observed lengths within 1.5 IQR of the box.
+    Exact linear-interpolated quartiles, then the most extreme observed
+    lengths within 1.5 IQR of the box.  Both follow from the number of
+    documents of each length, so the documents are read once.
     """
-    quart = lengths.groupBy("label").agg(
-        F.percentile("word_n", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("qs")
+    counts = lengths.groupBy("label", "word_n").agg(F.count(F.lit(1)).alias("n"))
+    quart = counts.groupBy("label").agg(
+        F.percentile("word_n", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), F.col("n")).alias("qs")
     ).select(
         "label",
         F.col("qs")[0].alias("q1"),
@@ -221,7 +218,7 @@ def length_box_stats(lengths: DataFrame) -> DataFrame:
         "lo_fence", F.col("q1") - 1.5 * F.col("iqr")
     ).withColumn("hi_fence", F.col("q3") + 1.5 * F.col("iqr"))
     whiskers = (
-        lengths.join(F.broadcast(fences.select("label", "lo_fence", "hi_fence")), "label")
+        counts.join(F.broadcast(fences.select("label", "lo_fence", "hi_fence")), "label")
         .groupBy("label")
         .agg(
             F.min(F.when(F.col("word_n") >= F.col("lo_fence"), F.col("word_n"))).cast("double").alias("whisker_lo"),

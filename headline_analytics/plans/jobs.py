@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headline_analytics.functions.labels import name_to_index
-from headline_analytics.functions.text import is_clean_text
+from headline_analytics.functions.text import alphabetic, is_clean_text, tokens
 from headline_analytics.operators import evaluation, features, feeds, models, paragraphs, profile, scoring, subwords, vectors
 from headline_analytics.plans import ingest, modeling, profiling, serving, tables
 from headline_analytics.session import load_table, output_dir
@@ -142,7 +142,7 @@ def class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def class_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents, characters, words and distinct words per class."""
     docs = tables.corpus_docs(spark, data_dir)
-    return profile.class_summary(docs, profile.clean_corpus(profile.tokenize_corpus(docs)))
+    return profile.class_summary(docs.withColumn("words", alphabetic(tokens("text"))))
 
 
 def tokenize_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -512,11 +512,34 @@ def _records_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return msg.read_headline_stream(spark, path=_table_path(data_dir, "headline_messages"))
 
 
-def read_headline_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Headline records replayed as a stream from the earliest record, landed and read back."""
+def read_headline_stream(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    starting: str = "earliest",
+    max_files_per_trigger: int | None = None,
+    bootstrap_servers: str | None = None,
+    topic: str = "headlines",
+    max_records_per_trigger: int = 10_000,
+) -> DataFrame:
+    """Headline records streamed up to the newest one, landed and read back.
+
+    They come from the topic if ``bootstrap_servers`` is given, else from the landed
+    table.  A later run with the same ``out_dir`` goes on where this one ended.
+    """
     path = out_dir or output_dir(spark, "records")
+    records = msg.read_headline_stream(
+        spark,
+        path=None if bootstrap_servers else _table_path(data_dir, "headline_messages"),
+        bootstrap_servers=bootstrap_servers,
+        topic=topic,
+        starting=starting,
+        max_records_per_trigger=max_records_per_trigger,
+        max_files_per_trigger=max_files_per_trigger,
+        start_time_path=os.path.join(path, "_start_time"),
+    )
     query = (
-        _records_stream(spark, data_dir)
+        records
         .writeStream.format("parquet")
         .option("checkpointLocation", os.path.join(path, "_checkpoint"))
         .trigger(availableNow=True)

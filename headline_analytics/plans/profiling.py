@@ -13,6 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from headline_analytics.functions.text import alphabetic
 from headline_analytics.operators import profile
 from headline_analytics.sources import corpus as corpus_src
 
@@ -41,7 +42,7 @@ def run_profile(spark: SparkSession, lines: DataFrame, out_dir: str, hop: int =
     docs.join(profile.tokenize_corpus(docs), ["doc_id", "label"]).write.mode("overwrite").parquet(tokens_path)
 
     base = spark.read.parquet(tokens_path)
-    texts = base.select("doc_id", "label", "text")
+    texts = base.select("doc_id", "label", "text", "tokens")
     tokenized = base.select("doc_id", "label", "tokens")
     cleaned = profile.clean_corpus(tokenized)
     lengths = profile.word_counts(cleaned)
@@ -52,7 +53,7 @@ def run_profile(spark: SparkSession, lines: DataFrame, out_dir: str, hop: int =
         return spark.read.parquet(path)
 
     write("class_counts", profile.class_counts(texts))
-    summary = write("class_summary", profile.class_summary(texts, cleaned))
+    summary = write("class_summary", profile.class_summary(texts.withColumn("words", alphabetic("tokens"))))
     write("word_frequencies", profile.word_frequencies(cleaned))
     write("top_words", profile.top_words(cleaned, k))
     row = summary.agg(F.min("unique_words").alias("l")).first()

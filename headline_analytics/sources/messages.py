@@ -7,7 +7,7 @@ records and to a streaming DataFrame from the Kafka source or a file replay.
 
 from __future__ import annotations
 
-import datetime
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -103,6 +103,7 @@ def read_headline_stream(
     starting: str = "earliest",
     max_records_per_trigger: int = 10_000,
     max_files_per_trigger: int | None = None,
+    start_time_path: str | None = None,
 ) -> DataFrame:
     """Stream raw records from the topic, or replay landed record files.
 
@@ -110,9 +111,13 @@ def read_headline_stream(
 
     ``starting`` is ``earliest`` or ``latest``.  The stream's checkpoint keeps
     the consumed offsets (or file list), so a restarted query resumes without
-    losing or doubling records.  Records per trigger are bounded by
-    ``maxOffsetsPerTrigger`` for Kafka and ``maxBytesPerTrigger`` /
-    ``maxFilesPerTrigger`` for files.
+    losing or doubling records.  Each trigger takes at most
+    ``max_records_per_trigger`` records of the topic, or ``max_files_per_trigger``
+    landed files.
+
+    For landed files ``latest`` means files that came after the first start.  That time
+    is kept at ``start_time_path``; a restart with the same path also reads the
+    files that landed while the query was down.
     """
     if starting not in ("earliest", "latest"):
         raise ValueError("starting must be 'earliest' or 'latest'")
@@ -133,15 +138,17 @@ def read_headline_stream(
         )
     if path is None:
         raise ValueError("give either bootstrap_servers or a path of landed records")
+    if starting == "latest" and start_time_path is None:
+        raise ValueError("starting at the latest landed file needs a start_time_path")
     reader = spark.readStream.schema(MESSAGE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     stream = stream_parquet(reader, path)
     if starting == "latest":
-        # Files landed before the start are listed but filtered out, so only
-        # records arriving after the query started are delivered.
-        started = datetime.datetime.now(datetime.timezone.utc).replace(tzinfo=None)
-        stream = stream.where(F.col("_metadata.file_modification_time") > F.lit(started))
+        # The time is written by the first start only; later ones leave it as it is.
+        spark.createDataFrame([(time.time_ns() // 1000,)], "started long").write.mode("ignore").parquet(start_time_path)
+        started = spark.read.parquet(start_time_path).first()["started"]
+        stream = stream.where(F.unix_micros("_metadata.file_modification_time") > started)
     return stream.select("msg_offset", "msg_partition", "produced_at", "msg_value")
 
 

@@ -82,6 +82,20 @@ def test_daily_counts_stream_over_several_batches(spark, data_root):
     assert_same_rows([tuple(r) for r in streamed.collect()], [tuple(r) for r in batch.collect()])
 
 
+def test_latest_start_keeps_what_lands_during_a_stop(spark, data_root):
+    data_dir = os.path.join(data_root, "sf0.001")
+    work = tempfile.mkdtemp(prefix="latest-")
+    landing = os.path.join(work, "headline_messages.parquet")
+    os.makedirs(landing)
+    land_rest = _land_in_two_files(os.path.join(data_dir, "headline_messages.parquet"), landing)
+    out = os.path.join(work, "out")
+    assert jobs.read_headline_stream(spark, work, out_dir=out, starting="latest").count() == 0
+    land_rest()
+    resumed = jobs.read_headline_stream(spark, work, out_dir=out, starting="latest")
+    second = pq.read_table(os.path.join(landing, "part-1.parquet"), columns=["msg_offset"])
+    assert sorted(r[0] for r in resumed.select("msg_offset").collect()) == sorted(second["msg_offset"].to_pylist())
+
+
 def test_jdbc_sink_holds_every_scored_row(spark, data_root):
     data_dir = os.path.join(data_root, "sf0.001")
     work = tempfile.mkdtemp(prefix="jdbc-")
