@@ -1,7 +1,8 @@
 """Lines that repeat an earlier line of the corpus, exactly or nearly.
 
-An exact set-similarity join on the lines' distinct lower-cased words.  Each line's
-words are ordered by rarity.  Two lines whose sets share 80 % of their union must
+An exact set-similarity join on the lines' distinct lower-cased words.  Chinese,
+Japanese, Thai and other scripts without spaces count as overlapping pairs of
+characters.  Every line with a word takes part, however short.  Each line's words are ordered by rarity.  Two lines whose sets share 80 % of their union must
 share one of the first, rarest words (prefix filter), be of similar length (length
 filter), have enough words left after the shared one (positional filter) and differ
 in few bits of a 128-bit map of their words (bitmap filter).  The pairs that remain
@@ -22,15 +23,25 @@ from headline_analytics.llm.storage import materialize
 from headline_analytics.session import load_table, spread
 
 SIMILARITY = 0.8
-#: Shorter lines, such as headings and list marks, recur by right and always stay.
-LEAST_WORDS = 5
+#: Thai, Lao, Burmese, Khmer, kana and Han characters, which follow each other without spaces.
+UNSPACED = r"\x{e00}-\x{eff}\x{1000}-\x{109f}\x{1780}-\x{17ff}\x{3005}\x{3040}-\x{30ff}\x{31f0}-\x{31ff}\x{3400}-\x{4dbf}\x{4e00}-\x{9fff}\x{f900}-\x{faff}\x{20000}-\x{3ffff}"
+#: What cutting at ASCII white space would get wrong.
+_NOT_PLAIN = rf"[{UNSPACED}\x{{85}}\x{{a0}}\x{{1680}}\x{{2000}}-\x{{200a}}\x{{2028}}\x{{2029}}\x{{202f}}\x{{205f}}\x{{3000}}]"
+#: Its group is a word, or an unspaced character with the next one.
+_WORD = rf"(?U)(?=([{UNSPACED}]{{1,2}}|[^\s{UNSPACED}]+))(?:[{UNSPACED}]|[^\s{UNSPACED}]+)"
 #: Word counts are kept by hash in so many places, enough to tell common words from rare ones.
 RARITY_PLACES = 65536
 SAME_TEXT = "t.text_key = w.text_key AND t.doc_id <=> w.doc_id"
 
 
+def _split(text: Column) -> Column:
+    """The lower-cased words of a text in order, perhaps with empty ones at its ends."""
+    not_plain = (F.octet_length(text) > F.length(text)) & text.rlike(_NOT_PLAIN)
+    return F.when(not_plain, F.regexp_extract_all(F.lower(text), F.lit(_WORD), F.lit(1))).otherwise(F.split(F.lower(text), r"\s+"))
+
+
 def words(line: Column) -> Column:
-    return F.array_remove(F.array_distinct(F.split(F.lower(line), r"\s+")), "")
+    return F.array_remove(F.array_distinct(_split(line)), "")
 
 
 def _place(word: Column) -> Column:
@@ -39,7 +50,7 @@ def _place(word: Column) -> Column:
 
 def word_ranks(texts: DataFrame) -> Column:
     """For each place of a word's hash, the magnitude of its count over the whole corpus."""
-    each = texts.select(F.explode(F.split(F.lower("text"), r"\s+")).alias("word"))
+    each = texts.select(F.explode(_split(F.col("text"))).alias("word"))
     counts = {r["place"]: r["n"] for r in each.groupBy(_place(F.col("word")).alias("place")).agg(F.count("*").alias("n")).collect()}
     ranks = " ".join(str(counts.get(k, 0).bit_length()) for k in range(RARITY_PLACES))
     return F.split(F.lit(ranks), " ").cast("array<int>")
@@ -56,19 +67,20 @@ def _marks(half: int) -> Column:
 
 
 def _lines(texts: DataFrame) -> DataFrame:
-    """A row for each line of enough words, with the hash of its word set and its rarest words."""
+    """A row for each line that is not blank, with the hash of its word set and its rarest words."""
     ranks = word_ranks(texts)
 
     def by_rarity(word: Column) -> Column:
-        name = F.shiftrightunsigned(F.xxhash64(word), 16)
-        return F.shiftleft(F.element_at(ranks, _place(word) + 1).cast("long"), 48) + name
+        # A rank takes 6 bits; the hash keeps the others, since a line can be a single word.
+        name = F.shiftrightunsigned(F.xxhash64(word), 7)
+        return F.shiftleft(F.element_at(ranks, _place(word) + 1).cast("long"), 57) + name
 
     lines = texts.select("doc_id", "text_key", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     # A generator computes the ordered words once for all that follows.
     ordered = F.sort_array(F.transform(words(F.col("line")), by_rarity))
     lines = lines.select("doc_id", "text_key", "line_no", F.explode(F.array(ordered)).alias("ordered"))
     n = F.size("ordered")
-    return lines.where(n >= LEAST_WORDS).select(
+    return lines.where(n > 0).select(
         F.struct("doc_id", "line_no", "text_key").alias("origin"),
         F.xxhash64("ordered").alias("line_key"),
         n.alias("n"),
@@ -142,7 +154,7 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     document id, then line number.  Lines are judged on the input, so a line that only
     matches a repeated one is repeated too.
 
-    Null and blank texts have no such lines.  Rows repeated with the same id and text
+    Blank lines are never repeated, and null texts have no lines.  Rows repeated with the same id and text
     count as one document.
     """
     texts = keyed_texts(docs, id_col, text_col)

@@ -76,9 +76,9 @@ def test_repeated_lines(docs, nothing):
         lines = []
         for line in (text or "").split("\n"):
             words = set(line.lower().split())
-            if len(words) < 5 or not any(len(words & x) >= 0.8 * len(words | x) for x in seen):
+            if not any(len(words & x) >= 0.8 * len(words | x) for x in seen):
                 lines.append(line)
-            if len(words) >= 5:
+            if words:
                 seen.append(words)
         kept[i] = None if text is None else "\n".join(lines)
     out = repeated_lines.remove_repeated_lines(docs)
@@ -87,6 +87,19 @@ def test_repeated_lines(docs, nothing):
     assert repeated_lines.remove_repeated_lines(nothing).count() == 0
 
 
+def test_repeated_short_and_unspaced_lines(spark):
+    # Lines made up for this test.
+    chinese = "今天下午我们在河边的小茶馆里等了很久，终于看见远处的船慢慢靠岸"
+    thai = "เมื่อวานนี้พวกเราเดินไปตลาดริมแม่น้ำเพื่อซื้อผลไม้และดอกไม้"
+    rows = [
+        (1, f"All rights reserved.\nMenu\n\u00a0\n{chinese}\n{thai}\none two three four"),
+        (2, f"all  rights reserved.\nmenu\n\u00a0\n\n{chinese}\n{thai}\nAll rights\none two three four five"),
+        (3, f"{chinese.replace('远', '近')}\n河边的船今天没有靠岸，我们只好回家\nMenu!"),
+    ]
+    found = repeated_lines.repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r["doc_id"]: r["repeated"] for r in found.collect()} == {2: [0, 1, 4, 5, 7], 3: [0]}
+
+
 def test_token_files_and_packing(docs, nothing, tmp_path):
     words = encoder(vocabulary_path()).tokenizer
     ids = {i: words.encode(t or "", add_special_tokens=False).ids for i, t in _texts()}
