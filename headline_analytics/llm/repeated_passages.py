@@ -13,8 +13,13 @@ text, and the windows around each seed are counted as exact strings.
 Most seeds occur once, and their windows cannot repeat.  A first pass counts
 the seed hashes alone, and only windows around repeated seeds are sent.  Equal
 strings within a task's batch are settled there: one of them travels as evidence
-for other batches, so a passage in a third of all documents puts no more rows
-in its bucket than there are batches.
+for other batches.
+
+The strings around one seed still differ by each document's neighbouring words, so
+a passage in a third of all documents would send a third of them to one bucket.
+Windows around such common seeds therefore travel one by one, each as a 128-bit
+digest to a bucket of its own.  There, equal digests lie side by side and are
+counted as they pass, at most one from each batch.
 """
 
 from __future__ import annotations
@@ -34,6 +39,9 @@ from headline_analytics.session import load_table, spread
 
 WINDOW_WORDS = 35
 SEED_WORDS = 8
+#: The windows around a seed that occurs more often are counted one by one.
+COMMON_SEED = 1000
+SAME_TEXT = "t.text_key = w.text_key AND t.doc_id <=> w.doc_id"
 
 
 def minimisers(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -81,26 +89,36 @@ _PACKED_DDL = "seed long, packed binary, copies long, doc_id long, text_key long
 def _super_kmers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pack the windows around repeated seeds; equal strings of a batch are settled at once.
 
-    A row without a string reports windows already known to be repeated.
+    A row without a string reports windows already known to be repeated.  Windows around
+    common seeds have a row each, with their digest as seed and string and no ``seed_at``.
     """
     for batch in batches:
         rows: list[list] = []
-        known: dict[tuple[bytes, int], int] = {}
-        for doc_id, text_key, text, repeated in zip(
-            batch.column(0).to_pylist(), batch.column(1).to_pylist(), texts_of(batch.column(2)), batch.column(3).to_pylist(), strict=True
-        ):
+        known: dict[tuple[bytes, int | None], int] = {}
+
+        def add(row: list) -> None:
+            earlier = known.setdefault((row[1], row[7]), len(rows))
+            if earlier < len(rows):
+                rows[earlier][2] += 1
+                row[0], row[1] = row[4], None
+                last = rows[-1]
+                if last[1] is None and last[3:5] == row[3:5] and last[5] + last[6] == row[5]:
+                    last[6] += row[6]
+                    return
+            rows.append(row)
+
+        for doc_id, text_key, repeated, common, text in zip(*(batch.column(k).to_pylist() for k in (0, 1, 3, 4)), texts_of(batch.column(2)), strict=True):
             words = text.split()
             seeds, at, first = minimisers(words)
             until = np.append(first[1:], len(words) - WINDOW_WORDS + 1)
             for k in np.flatnonzero(np.isin(seeds, repeated)).tolist():
                 start, windows = int(first[k]), int(until[k] - first[k])
                 packed, seed_at = b" ".join(words[start : start + windows + WINDOW_WORDS - 1]), int(at[k]) - start
-                row = [int(seeds[k]), packed, 1, doc_id, text_key, start, windows, seed_at]
-                earlier = known.setdefault((packed, seed_at), len(rows))
-                if earlier < len(rows):
-                    rows[earlier][2] += 1
-                    row[0], row[1] = text_key, None
-                rows.append(row)
+                add([int(seeds[k]), packed, 1, doc_id, text_key, start, windows, seed_at])
+            for k in np.flatnonzero(np.isin(seeds, common)).tolist():
+                for start in range(int(first[k]), int(until[k])):
+                    digest = hashlib.blake2b(b" ".join(words[start : start + WINDOW_WORDS]), digest_size=16).digest()
+                    add([int.from_bytes(digest[:8], "little", signed=True), digest, 1, doc_id, text_key, start, 1, None])
         yield pa.record_batch([pa.array([row[k] for row in rows], field.type) for k, field in enumerate(_PACKED)], schema=_PACKED)
 
 
@@ -139,18 +157,30 @@ _RANGES = pa.schema([("doc_id", pa.int64()), ("text_key", pa.int64()), ("start",
 
 
 def _count_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Go through rows sorted by seed and count the windows of one seed after another."""
+    """Go through rows sorted by seed and count the windows of one seed after another.
+
+    Of the single windows only the last one is held, since equal ones follow each other.
+    """
 
     def ranges(found: list[tuple]) -> pa.RecordBatch:
         return pa.record_batch([pa.array([x[k] for x in found], pa.int64()) for k in range(4)], schema=_RANGES)
 
     group: list[tuple] = []
+    single, reported = None, False
     for batch in batches:
         found = []
         for row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
             if row[1] is None:
                 found.append((row[3], row[4], row[5], row[5] + row[6] + WINDOW_WORDS - 1))
                 continue
+            if row[7] is None:
+                again = single is not None and single[1] == row[1]
+                if again and not reported:
+                    found.append((*single[3:6], single[5] + WINDOW_WORDS))
+                single, reported = row, again or row[2] > 1
+                if reported:
+                    found.append((*row[3:6], row[5] + WINDOW_WORDS))
+                continue
             if group and group[0][0] != row[0]:
                 found += _repeated_in_seed(group)
                 group = []
@@ -175,6 +205,18 @@ def _cut_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def _windows_to_count(texts: DataFrame) -> DataFrame:
+    """The windows around repeated seeds, packed as :func:`_super_kmers` says."""
+    seeds = materialize(texts.mapInArrow(_document_seeds, "doc_id long, text_key long, seeds array<long>"), "seeds")
+    each = seeds.select("doc_id", "text_key", F.explode("seeds").alias("seed"))
+    repeated = each.groupBy("seed").agg(F.count("*").alias("n")).where("n > 1")
+    few, many = (F.collect_set(F.when(x, F.col("seed"))) for x in (F.col("n") <= COMMON_SEED, F.col("n") > COMMON_SEED))
+    wanted = each.join(repeated, "seed").groupBy("doc_id", "text_key").agg(few.alias("seeds"), many.alias("common"))
+
+    chosen = texts.alias("t").join(wanted.alias("w"), F.expr(SAME_TEXT)).select("t.doc_id", "t.text_key", "text", "seeds", "common")
+    return chosen.mapInArrow(_super_kmers, _PACKED_DDL)
+
+
 def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Remove every word that a repeated window of 35 words covers.
 
@@ -186,17 +228,10 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     texts = texts.select("doc_id", F.xxhash64("doc_id", "text").alias("text_key"), "text")
-    seeds = materialize(texts.mapInArrow(_document_seeds, "doc_id long, text_key long, seeds array<long>"), "seeds")
-    each = seeds.select("doc_id", "text_key", F.explode("seeds").alias("seed"))
-    repeated = each.groupBy("seed").agg(F.count("*").alias("n")).where("n > 1").select("seed")
-    wanted = each.join(repeated, "seed").groupBy("doc_id", "text_key").agg(F.collect_set("seed").alias("seeds"))
-
-    same = F.expr("t.text_key = w.text_key AND t.doc_id <=> w.doc_id")
-    chosen = texts.alias("t").join(wanted.alias("w"), same).select("t.doc_id", "t.text_key", "text", "seeds")
-    packed = chosen.mapInArrow(_super_kmers, _PACKED_DDL)
+    packed = _windows_to_count(texts)
     ranges = packed.repartition("seed").sortWithinPartitions("seed", "packed").mapInArrow(_count_windows, "doc_id long, text_key long, start long, stop long")
     ranges = ranges.groupBy("doc_id", "text_key").agg(F.collect_set(F.struct("start", "stop")).alias("ranges"))
-    cut = texts.alias("t").join(ranges.alias("w"), same, "left").select("t.doc_id", "text", "ranges")
+    cut = texts.alias("t").join(ranges.alias("w"), F.expr(SAME_TEXT), "left").select("t.doc_id", "text", "ranges")
     return cut.mapInArrow(_cut_texts, "doc_id long, n_words long, n_removed long, kept_text string")
 
 

@@ -59,7 +59,9 @@ def test_near_duplicates(docs, nothing):
     assert near_duplicates.near_duplicates(nothing).count() == 0
 
 
-def test_repeated_passages(docs, nothing):
+@pytest.mark.parametrize("common_seed", [1000, 1])
+def test_repeated_passages(docs, nothing, monkeypatch, common_seed):
+    monkeypatch.setattr(repeated_passages, "COMMON_SEED", common_seed)
     texts = [(i, (t or "").split()) for i, t in _texts()]
     windows = [tuple(w[k : k + 35]) for _, w in texts for k in range(len(w) - 34)]
     expected = []
@@ -70,6 +72,16 @@ def test_repeated_passages(docs, nothing):
     assert repeated_passages.remove_repeated_passages(nothing).count() == 0
 
 
+def test_common_passage_is_spread(spark):
+    passage = " ".join(f"p{k}" for k in range(60))
+    rows = [(i, " ".join([*(f"a{i}x{k}" for k in range(40)), passage, *(f"b{i}x{k}" for k in range(40))])) for i in range(1200)]
+    texts = spark.createDataFrame(rows, "doc_id long, text string").repartition(3).selectExpr("doc_id", "xxhash64(doc_id, text) AS text_key", "text")
+    sent = repeated_passages._windows_to_count(texts).where("packed IS NOT NULL").groupBy("seed").count()
+    assert sent.selectExpr("max(count)").first()[0] <= repeated_passages.COMMON_SEED
+    cut = repeated_passages.remove_repeated_passages(texts)
+    assert cut.where("n_removed = 60 AND n_words = 140").count() == 1200
+
+
 def test_repeated_lines(docs, nothing):
     seen, kept = [], {}
     for i, text in dict(_texts()).items():
