@@ -136,6 +136,24 @@ def test_personal_data(spark, nothing):
     assert personal_data.personal_data(nothing).count() == 0
 
 
+def test_personal_data_beyond_fixed_formats(spark):
+    # All addresses, numbers and secrets are made up for this test.
+    texts = {
+        "write to jo.doe [at] mail [dot] example [dot] com today": "jo.doe [at] mail [dot] example [dot] com",
+        "or jo at example dot org": "jo at example dot org",
+        "ring (555) 010-4477. 12 people": "(555) 010-4477",
+        "le 01 99 00 12 34 demain": "01 99 00 12 34",
+        "Tel. 5550144 again": "5550144",
+        "password: k9!x, then": "k9!x",
+        'pwd = "swordfish"': "swordfish",
+        "Password: required. Look at the dot product. In 2019 we saw 1234567 birds": None,
+    }
+    found = personal_data.personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    added = {r["doc_id"]: [(x["start"], x["end"]) for x in r["added"]] for r in found.collect()}
+    for k, (text, value) in enumerate(texts.items()):
+        assert [text[a:b] for a, b in added[k]] == ([value] if value else []), text
+
+
 def test_leaks_and_licences(spark, nothing):
     item = "Which river runs through the old harbour town? The slow green Amper river does."
     other = "the river runs and the town does " * 9
