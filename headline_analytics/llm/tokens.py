@@ -30,15 +30,15 @@ def vocabulary_path(folder: str | None = None) -> str:
 class WordEncoder:
     """Encodes texts word by word and remembers the ids of each word.
 
-    The ids equal those of encoding the whole text without special tokens;
-    the strings of special tokens count as ordinary text.  Texts with white
-    space other than blanks and line feeds are encoded as a whole.
+    The ids equal those of encoding the whole text with ``add_special_tokens``
+    off; a special token that is written out in a text has its own id.  Such texts,
+    and those with white space other than blanks and line feeds, are encoded as a whole.
     """
 
     def __init__(self, path: str, dtype: np.dtype = np.uint32):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task per core already
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.added_tokens = [x.content for x in self.tokenizer.get_added_tokens_decoder().values()]
         self.dtype = np.dtype(dtype).newbyteorder("<")
         self.words: dict[str, bytes] = {}
         self.lengths = self._token_lengths()
@@ -77,7 +77,7 @@ class WordEncoder:
         yield from self._encode_run(run)
 
     def _encode_run(self, whole: list[str]) -> list[bytes]:
-        chunks = [None if _OTHER_SPACE.search(x) else _CHUNK.findall(x) for x in whole]
+        chunks = [None if _OTHER_SPACE.search(x) or any(t in x for t in self.added_tokens) else _CHUNK.findall(x) for x in whole]
         if len(self.words) > REMEMBERED_WORDS:
             self.words.clear()
         self._learn(set().union(*(x for x in chunks if x)).difference(self.words))

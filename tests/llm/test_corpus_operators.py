@@ -14,6 +14,7 @@ import pytest
 from headline_analytics.llm import benchmark_leaks, licenses, near_duplicates, neighbours, packing, personal_data, quality
 from headline_analytics.llm import repeated_lines, repeated_passages, token_files
 from headline_analytics.llm.tokens import encoder, vocabulary_path
+from tokenizers import Tokenizer
 
 SCHEMA = "doc_id long, text string, source string, node long, start long"
 
@@ -113,7 +114,7 @@ def test_repeated_short_and_unspaced_lines(spark):
 
 
 def test_token_files_and_packing(docs, nothing, tmp_path):
-    words = encoder(vocabulary_path()).tokenizer
+    words = Tokenizer.from_file(vocabulary_path())
     ids = {i: words.encode(t or "", add_special_tokens=False).ids for i, t in _texts()}
     rows = token_files.read_token_files(token_files.write_token_files(docs, str(tmp_path), vocabulary_path())).orderBy("start").collect()
     assert [r["doc_id"] for r in rows] == sorted(i for i, _ in _texts())
@@ -128,6 +129,14 @@ def test_token_files_and_packing(docs, nothing, tmp_path):
     assert packing.pack(nothing, vocabulary_path()).count() == 0
 
 
+def test_special_tokens_in_texts():
+    words = Tokenizer.from_file(vocabulary_path())
+    texts = ["one  <|endoftext|> two<|endoftext|>\nthree", "<|endoftext|>", "<|endoftext |> four", "five"]
+    found = [np.frombuffer(x, "<u4").tolist() for x in encoder(vocabulary_path()).encode(texts)]
+    assert found == [words.encode(x, add_special_tokens=False).ids for x in texts]
+    assert found[1] == [50256]
+
+
 def test_personal_data(spark, nothing):
     values = ["a@b.c_d@e.f x", "1.2.3.4.5.6.7.8 256.1.1.1", "4444 4444 4444 4448", "+1 (555) 123-4567 é", "😀 me@x.org", None, ""]
     found = personal_data.personal_data(spark.createDataFrame(list(enumerate(values)), "doc_id long, text string"))
