@@ -14,15 +14,16 @@ from __future__ import annotations
 import hashlib
 import os
 import re
-from bisect import bisect_left
-from collections.abc import Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Iterator
 from functools import partial
-from itertools import accumulate, chain, zip_longest
+from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
+import tiktoken
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,10 +34,14 @@ from headline_analytics.session import load_table, spread
 
 BYTE_VOCABULARY = "byte_bpe_50k.json"
 PIECE_VOCABULARY = "piece_bpe_32k.model"
-#: Bytes that a worker may spend on aligned pieces of text; the memory is emptied when full.
-REMEMBERED_BYTES = 100_000_000
-#: Characters of text, or tokens, that are worked on at once.
-RUN_LENGTH = 1_000_000
+#: How the byte-level vocabulary splits a text before it merges bytes.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Bytes that a worker may spend on aligned pieces of text, about; the memory is emptied when full.
+REMEMBERED_BYTES = 80_000_000
+#: New pieces that are encoded as one text.
+JOINED_PIECES = 500
+#: Characters of text that are aligned at once.
+RUN_LENGTH = 250_000
 #: Pieces end in front of white space that follows ink.  Where blanks meet other white space, texts stay whole.
 _PIECE = re.compile(r"[ \n]*[^ \n]+|[ \n]+")
 _OTHER_SPACE = re.compile(r"[^\S \n]")
@@ -45,39 +50,51 @@ _BYTE_PIECE = re.compile(r"<0x([0-9A-F]{2})>")
 ALIGNED = "doc_id long, a_ids array<int>, b_ids array<int>, a_sizes array<int>, b_sizes array<int>"
 
 
-def shared_cuts(a_ends: Sequence[int], b_ends: Sequence[int]) -> list[tuple[int, int]]:
+def shared_cuts(a_ends: np.ndarray, b_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Token counts of both sides up to each offset where both end a token, in order.
 
     ``a_ends`` and ``b_ends`` are the tokens' ascending end offsets; the last ones are equal.
+    All stretches that are left are cut in the same step, each near its middle.
     """
-    cuts, todo = [], [(0, len(a_ends), 0, len(b_ends))] if a_ends else []
-    while todo:
-        a, a_to, b, b_to = todo.pop()
-        if a_to - a > 1 and b_to - b > 1:
-            middle = (a + a_to) // 2 - 1
-            # The ends at the middle and around it, the nearest first; the interval's own end is no cut.
-            for k in chain.from_iterable(zip_longest(range(middle, a - 1, -1), range(middle + 1, a_to - 1))):
-                if k is not None:
-                    at = bisect_left(b_ends, a_ends[k], b, b_to - 1)
-                    if b_ends[at] == a_ends[k]:
-                        break
-            else:
-                k = None
-            if k is not None:
-                todo += [(k + 1, a_to, at + 1, b_to), (a, k + 1, b, at + 1)]
-                continue
-        cuts.append((a_to, b_to))
-    return cuts
+    stretches = np.array([[0, len(a_ends), 0, len(b_ends)]])
+    cuts = [stretches[:0, 1::2]]
+    while len(stretches):
+        one_group = (stretches[:, 1] - stretches[:, 0] < 2) | (stretches[:, 3] - stretches[:, 2] < 2)
+        cuts.append(stretches[one_group, 1::2])
+        stretches = stretches[~one_group]
+        first, last = stretches[:, 0], stretches[:, 1] - 2
+        middle = (first + last) // 2
+        at, meets = np.full(len(stretches), -1), np.zeros(len(stretches), np.int64)
+        waiting = np.arange(len(stretches))
+        # The end at the middle is looked up on the other side, then those around it, the nearest first.
+        for step in count():
+            for away in (-step, step + 1):
+                k = np.clip(middle[waiting] + away, first[waiting], last[waiting])
+                place = np.searchsorted(b_ends, a_ends[k])
+                found = b_ends[place] == a_ends[k]
+                at[waiting[found]], meets[waiting[found]] = k[found], place[found]
+                waiting = waiting[~found]
+            waiting = waiting[(middle[waiting] - step > first[waiting]) | (middle[waiting] + step + 1 < last[waiting])]
+            if not len(waiting):
+                break
+        cuts.append(stretches[at < 0, 1::2])
+        stretches, at, meets = stretches[at >= 0], at[at >= 0] + 1, meets[at >= 0] + 1
+        left = np.column_stack([stretches[:, 0], at, stretches[:, 2], meets])
+        stretches = np.concatenate([left, np.column_stack([at, stretches[:, 1], meets, stretches[:, 3]])])
+    cuts = np.concatenate(cuts)
+    cuts = cuts[np.argsort(cuts[:, 0])]
+    return cuts[:, 0], cuts[:, 1]
 
 
 def _byte_tokens(tokenizer: Tokenizer) -> dict[int, bytes]:
-    """The bytes of each token of a byte-level vocabulary, which writes a character for each byte.
+    """The bytes of each ordinary token of a byte-level vocabulary, which writes a character for each byte.
 
     Printable Latin-1 characters stand for themselves, the other bytes in order for the characters from U+0100.
     """
     printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     byte_of = {chr(b): b for b in printable} | {chr(0x100 + k): b for k, b in enumerate(sorted(set(range(256)).difference(printable)))}
-    return {i: bytes(byte_of[c] for c in token) for token, i in tokenizer.get_vocab().items() if all(c in byte_of for c in token)}
+    special = tokenizer.get_added_tokens_decoder()
+    return {i: bytes(byte_of[c] for c in token) for token, i in tokenizer.get_vocab().items() if i not in special}
 
 
 def _piece_tokens(pieces: sentencepiece.SentencePieceProcessor) -> dict[int, bytes]:
@@ -92,10 +109,9 @@ class _Lists:
     def __init__(self) -> None:
         self.values, self.ends = np.zeros(0, np.int32), np.zeros(1, np.int64)
 
-    def extend(self, lists: list[list[int]]) -> None:
-        sizes = np.fromiter(map(len, lists), np.int64, len(lists))
-        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(sizes)])
-        self.values = np.concatenate([self.values, np.fromiter(chain.from_iterable(lists), np.int32, sizes.sum())])
+    def extend(self, values: np.ndarray, ends: np.ndarray) -> None:
+        self.ends = np.concatenate([self.ends, self.ends[-1] + ends])
+        self.values = np.concatenate([self.values, values.astype(np.int32)])
 
     def take(self, numbers: np.ndarray, per_row: np.ndarray) -> pa.ListArray:
         """The lists with these ``numbers``, joined to rows of ``per_row`` lists each."""
@@ -110,15 +126,16 @@ class Aligner:
     """Encodes texts with two tokenizers and groups the tokens that cover the same bytes."""
 
     def __init__(self, byte_vocabulary: str, piece_vocabulary: str):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task per core already
-        self.a = Tokenizer.from_file(byte_vocabulary)
-        self.a.encode_special_tokens = True  # their strings in a text are ordinary text
         self.b = sentencepiece.SentencePieceProcessor(model_file=piece_vocabulary)
-        self.a_bytes, self.b_bytes = _byte_tokens(self.a), _piece_tokens(self.b)
+        self.a_bytes, self.b_bytes = _byte_tokens(Tokenizer.from_file(byte_vocabulary)), _piece_tokens(self.b)
+        # Ids follow the order of the merges, so they serve as ranks.
+        ranks = {token: i for i, token in self.a_bytes.items()}
+        self.a = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self.a_lengths, self.b_lengths = (np.array([len(x.get(i, b"")) for i in range(max(x) + 1)]) for x in (self.a_bytes, self.b_bytes))
         self.blank = self.b.piece_to_id("\u2581")
-        self._forget()
+        self.forget()
 
-    def _forget(self) -> None:
+    def forget(self) -> None:
         self.numbers: dict[str, int] = {}
         self.columns = [_Lists() for _ in range(4)]
         self.held = 0
@@ -130,20 +147,35 @@ class Aligner:
         return [x or [self.blank] if led else x[1:] for x, led in zip(ids, blanks, strict=True)]
 
     def _learn(self, texts: list[str]) -> None:
-        """Align new pieces.  One whose tokens don't give back its bytes has the number -1."""
-        a_ids = [x.ids for x in self.a.encode_batch_fast(texts, add_special_tokens=False)]
-        rows = []
-        for text, a, b in zip(texts, a_ids, self._encode_pieces(texts), strict=True):
-            self.held += 400 + 20 * len(text)
-            a_parts, b_parts = [self.a_bytes.get(i, b"") for i in a], [self.b_bytes[i] for i in b]
-            if not text.encode() == b"".join(a_parts) == b"".join(b_parts):
-                self.numbers[text] = -1
-                continue
-            self.numbers[text] = len(self.columns[0].ends) - 1 + len(rows)
-            cuts = shared_cuts(list(accumulate(map(len, a_parts))), list(accumulate(map(len, b_parts))))
-            rows.append((a, b, *([x - y for x, y in zip(side, (0, *side), strict=False)] for side in zip(*cuts, strict=True))))
-        for column, lists in zip(self.columns, zip(*rows, strict=True), strict=False):
-            column.extend(lists)
+        """Align new pieces, many at once.  One whose tokens don't give back its bytes has the number -1."""
+        inked = [x for x in texts if not x[-1].isspace()]
+        groups = [inked[k : k + JOINED_PIECES] for k in range(0, len(inked), JOINED_PIECES)] + [[x] for x in texts if x[-1].isspace()]
+        pieces, a_ids, b_ids = [], [], []
+        while groups:
+            joined, again = ["".join(x) for x in groups], []
+            for group, text, a, b in zip(groups, joined, map(self.a.encode_ordinary, joined), self._encode_pieces(joined), strict=True):
+                if text.encode() == b"".join(map(self.a_bytes.__getitem__, a)) == b"".join(map(self.b_bytes.__getitem__, b)):
+                    pieces += group
+                    a_ids += a
+                    b_ids += b
+                elif len(group) > 1:
+                    again += [[x] for x in group]
+                else:
+                    self.numbers[text] = -1
+            groups = again
+        if not pieces:
+            return
+        known = len(self.columns[0].ends) - 1
+        self.numbers.update(zip(pieces, range(known, known + len(pieces)), strict=True))
+        self.held += 250 * len(pieces) + 10 * sum(map(len, pieces))
+        a_ids, b_ids = np.array(a_ids), np.array(b_ids)
+        a_ends = np.cumsum(self.a_lengths[a_ids])
+        a_cuts, b_cuts = shared_cuts(a_ends, np.cumsum(self.b_lengths[b_ids]))
+        # Each piece ends with a group.
+        ends = np.searchsorted(a_ends[a_cuts - 1], np.cumsum([len(x.encode()) for x in pieces])) + 1
+        sizes = np.diff(a_cuts, prepend=0), np.diff(b_cuts, prepend=0)
+        for column, values, of_piece in zip(self.columns, (a_ids, b_ids, *sizes), (a_cuts[ends - 1], b_cuts[ends - 1], ends, ends), strict=True):
+            column.extend(values, of_piece)
 
     def align(self, texts: list[str | None]) -> list[pa.ListArray]:
         """Both sides' ids of each text, and both sides' number of tokens in each group.
@@ -153,7 +185,7 @@ class Aligner:
         texts = [f" {x}" if x else "" for x in texts]
         pieces = [[x] if _OTHER_SPACE.search(x) else _PIECE.findall(x) for x in texts]
         if self.held > REMEMBERED_BYTES:
-            self._forget()
+            self.forget()
         if new := set(chain.from_iterable(pieces)).difference(self.numbers):
             self._learn(list(new))
         per_row = np.fromiter(map(len, pieces), np.int64, len(pieces))
@@ -167,9 +199,9 @@ class Aligner:
 _aligners: dict[tuple[str, str], Aligner] = {}
 
 
-def _slices(batch: pa.RecordBatch, sizes: pa.Array) -> Iterator[pa.RecordBatch]:
-    """Parts of a batch that add up to about ``RUN_LENGTH``."""
-    part = np.cumsum(sizes.fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)) // RUN_LENGTH
+def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Parts of a batch with about ``RUN_LENGTH`` characters of text."""
+    part = np.cumsum(pc.utf8_length(batch.column("text")).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)) // RUN_LENGTH
     cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(part)]
     for first, last in zip(cuts, cuts[1:], strict=False):
         if last > first:
@@ -180,9 +212,10 @@ def _align(batches: Iterator[pa.RecordBatch], vocabularies: tuple[str, str]) ->
     if vocabularies not in _aligners:
         _aligners[vocabularies] = Aligner(*vocabularies)
     for batch in batches:
-        for part in _slices(batch, pc.utf8_length(batch.column("text"))):
+        for part in _slices(batch):
             columns = _aligners[vocabularies].align(part.column("text").to_pylist())
             yield pa.record_batch([part.column("doc_id"), *columns], names=["doc_id", "a_ids", "b_ids", "a_sizes", "b_sizes"])
+    _aligners[vocabularies].forget()  # the worker may go on with other tasks
 
 
 def align_tokens(docs: DataFrame, byte_vocabulary: str, piece_vocabulary: str) -> DataFrame:
@@ -205,29 +238,18 @@ def _flat(batch: pa.RecordBatch, name: str) -> tuple[np.ndarray, np.ndarray]:
     return column.flatten().to_numpy(), pc.list_value_length(column).to_numpy()
 
 
-def _links(batch: pa.RecordBatch) -> np.ndarray:
-    """The two tokens that end each group, as one number."""
-    (a, _), (b, _), (a_sizes, _), (b_sizes, _) = (_flat(batch, k) for k in ("a_ids", "b_ids", "a_sizes", "b_sizes"))
-    return a[np.cumsum(a_sizes) - 1].astype(np.int64) << 32 | b[np.cumsum(b_sizes) - 1]
+def linkable_tokens(a_bytes: dict[int, bytes], b_bytes: dict[int, bytes]) -> np.ndarray:
+    """All pairs of tokens that can end at one byte, as ascending numbers ``a_id << 32 | b_id``.
 
-
-def _count_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    links, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
-    for batch in batches:
-        new, n = np.unique(_links(batch), return_counts=True)
-        links, place = np.unique(np.concatenate([links, new]), return_inverse=True)
-        counts = np.bincount(place, np.concatenate([counts, n]), len(links)).astype(np.int64)
-    yield pa.record_batch({"a_id": (links >> 32).astype(np.int32), "b_id": (links & 0xFFFFFFFF).astype(np.int32), "n": counts})
-
-
-def link_counts(aligned: DataFrame) -> DataFrame:
-    """How often tokens ``a_id`` and ``b_id`` end at the same byte (``n``), over all texts.
-
-    The shorter token is then an end of the longer one.  So there are never more pairs than
-    the tokens of both vocabularies have bytes together, whatever the size of the corpus.
+    The shorter token is then an end of the longer one.  So there are no more pairs than the
+    tokens of both vocabularies have bytes together, but for pieces that stand for the same bytes.
     """
-    counts = aligned.mapInArrow(_count_links, "a_id int, b_id int, n long")
-    return counts.groupBy("a_id", "b_id").agg(F.sum("n").alias("n"))
+    a_of, b_of = {token: i for i, token in a_bytes.items()}, defaultdict(list)
+    for i, token in b_bytes.items():
+        b_of[token].append(i)
+    pairs = {a << 32 | b for token, a in a_of.items() for k in range(len(token)) for b in b_of.get(token[k:], ())}
+    pairs |= {a_of[token[k:]] << 32 | b for b, token in b_bytes.items() for k in range(len(token)) if token[k:] in a_of}
+    return np.array(sorted(pairs), np.int64)
 
 
 def _group_digests(batch: pa.RecordBatch) -> Iterator[str]:
@@ -250,49 +272,71 @@ def _group_digests(batch: pa.RecordBatch) -> Iterator[str]:
         yield hashlib.sha256(text[first : last - 1]).hexdigest() if last > first else ""
 
 
-def _digests(batches: Iterator[pa.RecordBatch], counts: Broadcast) -> Iterator[pa.RecordBatch]:
-    links, n, best = counts.value
+def _describe(batches: Iterator[pa.RecordBatch], vocabularies: tuple[str, str]) -> Iterator[pa.RecordBatch]:
+    """Sizes, digest and links of each text's groups.  A link has its place in :func:`linkable_tokens`."""
+    pairs = None
+    for part in _align(batches, vocabularies):
+        if pairs is None:
+            pairs = linkable_tokens(_aligners[vocabularies].a_bytes, _aligners[vocabularies].b_bytes)
+        (a, a_rows), (b, b_rows), (a_sizes, groups), (b_sizes, _) = (_flat(part, k) for k in ("a_ids", "b_ids", "a_sizes", "b_sizes"))
+        links = np.searchsorted(pairs, a[np.cumsum(a_sizes) - 1].astype(np.int64) << 32 | b[np.cumsum(b_sizes) - 1])
+        links = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(groups)]).astype(np.int32)), pa.array(links.astype(np.int32)))
+        sizes = [pa.array(x.astype(np.int64)) for x in (a_rows, b_rows, groups)]
+        yield pa.record_batch([part.column("doc_id"), *sizes, pa.array(list(_group_digests(part)), pa.string()), links], names=_DESCRIBED)
+
+
+_DESCRIBED = ["doc_id", "n_a", "n_b", "n_groups", "groups_sha256", "links"]
+
+
+def _count_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counts = np.zeros(0, np.int64)
+    for batch in batches:
+        new = np.bincount(batch.column("links").flatten().to_numpy(), minlength=len(counts))
+        new[: len(counts)] += counts
+        counts = new
+    pairs = np.flatnonzero(counts)
+    yield pa.record_batch({"pair": pairs, "n": counts[pairs]})
+
+
+def _rate_links(batches: Iterator[pa.RecordBatch], counts: Broadcast) -> Iterator[pa.RecordBatch]:
+    n, best = counts.value
     for batch in batches:
-        for part in _slices(batch, pc.list_value_length(batch.column("a_ids"))):
-            groups = pc.list_value_length(part.column("a_sizes")).to_numpy()
-            place, row = np.searchsorted(links, _links(part)), np.repeat(np.arange(len(groups)), groups)
-            count_sum = np.zeros(len(groups), np.int64)
-            np.add.at(count_sum, row, n[place])
-            yield pa.record_batch(
-                {
-                    "doc_id": part.column("doc_id"),
-                    "n_a": pc.list_value_length(part.column("a_ids")).cast("int64"),
-                    "n_b": pc.list_value_length(part.column("b_ids")).cast("int64"),
-                    "n_groups": groups.astype(np.int64),
-                    "n_links": groups.astype(np.int64),
-                    "n_best": np.bincount(row, best[place], len(groups)).astype(np.int64),
-                    "count_sum": count_sum,
-                    "groups_sha256": list(_group_digests(part)),
-                }
-            )
-
-
-def alignment_digests(aligned: DataFrame, links: DataFrame) -> DataFrame:
-    """Counts and a digest of each text's groups.
+        links, groups = _flat(batch, "links")
+        row = np.repeat(np.arange(len(groups)), groups)
+        count_sum = np.zeros(len(groups), np.int64)
+        np.add.at(count_sum, row, n[links])
+        n_best = np.bincount(row, best[links], len(groups)).astype(np.int64)
+        kept = [batch.column(k) for k in ("doc_id", "n_a", "n_b", "n_groups")]
+        columns = [*kept, batch.column("n_groups"), pa.array(n_best), pa.array(count_sum), batch.column("groups_sha256")]
+        yield pa.record_batch(columns, names=["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"])
+
+
+def alignment_digests(docs: DataFrame, byte_vocabulary: str, piece_vocabulary: str) -> DataFrame:
+    """Counts and a digest of each text's groups, as :func:`align_tokens` gives them.
 
     The last tokens of a group are linked.  ``n_best`` counts the links that are the commonest of
     their second token in the corpus, ties included; ``count_sum`` adds up how common they are.
+    The driver and each executor hold one count for each pair of :func:`linkable_tokens`,
+    whatever the size of the corpus.  Texts without tokens have zeros and the digest ''.
     """
-    table = links.toArrow()
-    key = table["a_id"].to_numpy().astype(np.int64) << 32 | table["b_id"].to_numpy()
-    order = np.argsort(key)
-    n, b = table["n"].to_numpy()[order], table["b_id"].to_numpy()[order]
-    most = np.zeros(b.max(initial=0) + 1, np.int64)
-    np.maximum.at(most, b, n)
-    shared = aligned.sparkSession.sparkContext.broadcast((key[order], n, n == most[b]))
+    vocabularies = (byte_vocabulary, piece_vocabulary)
+    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    schema = "doc_id long, n_a long, n_b long, n_groups long, groups_sha256 string, links array<int>"
+    described = materialize(texts.mapInArrow(partial(_describe, vocabularies=vocabularies), schema), "aligned-tokens")
+
+    aligner = Aligner(*vocabularies)
+    b_ids = linkable_tokens(aligner.a_bytes, aligner.b_bytes) & 0xFFFFFFFF
+    n, most = np.zeros(len(b_ids), np.int64), np.zeros(b_ids.max() + 1, np.int64)
+    counts = described.select("links").mapInArrow(_count_links, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
+    n[counts["pair"].to_numpy()] = counts["n"].to_numpy()
+    np.maximum.at(most, b_ids, n)
+    shared = docs.sparkSession.sparkContext.broadcast((n, n == most[b_ids]))
     schema = "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string"
-    return aligned.mapInArrow(partial(_digests, counts=shared), schema)
+    return described.mapInArrow(partial(_rate_links, counts=shared), schema)
 
 
 def document_token_alignment(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Align the two vocabularies on the whole ``documents`` table."""
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     docs = spread(load_table(spark, data_dir, "documents"))
-    aligned = align_tokens(docs, os.path.join(folder, BYTE_VOCABULARY), os.path.join(folder, PIECE_VOCABULARY))
-    aligned = materialize(aligned, "aligned-tokens")
-    return alignment_digests(aligned, link_counts(aligned))
+    return alignment_digests(docs, os.path.join(folder, BYTE_VOCABULARY), os.path.join(folder, PIECE_VOCABULARY))

@@ -6,15 +6,16 @@ import random
 from collections import Counter, defaultdict
 from itertools import accumulate
 
+import numpy as np
 import pytest
 import sentencepiece
 from headline_analytics.llm import token_alignment
-from headline_analytics.llm.token_alignment import align_tokens, alignment_digests, link_counts, shared_cuts
+from headline_analytics.llm.token_alignment import align_tokens, alignment_digests, shared_cuts
 from tokenizers import Tokenizer
 
 TEXTS = [
     None, "", " ", "\n", "Plain words, then more words.", "Plain words, then more words.", "  two  blanks \n\n and lines \n", "tab\tand\r\nreturn x",
-    "unbelievably internationalised Übermütigkeit", "今天下午我们在河边 😀👩‍👩‍👧 é é", "<s> </s> <unk> <0x0A> <|endoftext|>", "block ▁ sign", "\0", "a" * 5000, "long word " * 3000,
+    "unbelievably internationalised Übermütigkeit", "今天下午我们在河边 😀👩‍👩‍👧 é é", "<s> </s> <unk> <0x0A> <|endoftext|>", "block ▁ sign", "\0", "odd\x1c \x85 \u2028\n space \u3000\xa0 x\v\f ", "a" * 5000, "long word " * 3000,
 ]
 
 
@@ -61,14 +62,13 @@ def test_alignment(spark, vocabularies):
         digest = hashlib.sha256(";".join(groups).encode()).hexdigest() if cuts else ""
         n = [counts[x] for x in links[k]]
         expected.add((k, len(a), len(b), len(cuts), len(cuts), sum(x == best[b] for x, (_, b) in zip(n, links[k], strict=True)), sum(n), digest))
-    assert {tuple(r) for r in alignment_digests(aligned, link_counts(aligned)).collect()} == expected
-    nothing = align_tokens(docs.limit(0), *vocabularies)
-    assert alignment_digests(nothing, link_counts(nothing)).count() == 0
+    assert {tuple(r) for r in alignment_digests(docs, *vocabularies).collect()} == expected
+    assert alignment_digests(docs.limit(0), *vocabularies).count() == 0
 
 
 def test_shared_cuts():
     draw = random.Random(2)
-    assert shared_cuts([], []) == []
     for _ in range(300):
         a, b = (sorted({50, *draw.sample(range(1, 50), draw.randint(0, 30))}) for _ in "ab")
-        assert shared_cuts(a, b) == [(a.index(x) + 1, b.index(x) + 1) for x in sorted(set(a) & set(b))]
+        got = shared_cuts(np.array(a), np.array(b))
+        assert list(zip(*got, strict=True)) == [(a.index(x) + 1, b.index(x) + 1) for x in sorted(set(a) & set(b))]
