@@ -143,8 +143,8 @@ def _titles(shape: Column, doc: Column) -> Column:
     )
 
 
-def flatten_responses(shaped: DataFrame, shapes: tuple[str, ...] = SHAPES) -> DataFrame:
-    """``feed, response_id, pos, headline`` from responses that carry ``shape`` and ``text_filter``.
+def flatten_responses(shaped: DataFrame, shapes: tuple[str, ...] = SHAPES, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``feed, response_id, pos, headline`` (plus ``keep`` columns) from responses that carry ``shape`` and ``text_filter``.
 
     Only accepted responses (``ok``) yield rows.  ``pos`` is the item's 0-based
     position in its array (member position for keyed bodies); skipped items
@@ -157,8 +157,8 @@ def flatten_responses(shaped: DataFrame, shapes: tuple[str, ...] = SHAPES) -> Da
     df = _parsed(shaped.where(F.col("shape").isin(*shapes)))
     shape, doc = F.col("shape"), F.col("_doc")
     titles = F.when(_outcome(shape, doc) == "ok", _titles(shape, doc))
-    items = df.select("feed", "response_id", "text_filter", F.posexplode(titles).alias("pos", "headline"))
-    return items.where(_keeps(F.col("headline"))).select("feed", "response_id", F.col("pos").cast("int"), "headline")
+    items = df.select("feed", "response_id", "text_filter", *keep, F.posexplode(titles).alias("pos", "headline"))
+    return items.where(_keeps(F.col("headline"))).select("feed", "response_id", F.col("pos").cast("int"), "headline", *keep)
 
 
 def flatten_shape(responses: DataFrame, registry: DataFrame, shape: str) -> DataFrame:
@@ -175,9 +175,9 @@ def flatten_shape(responses: DataFrame, registry: DataFrame, shape: str) -> Data
     return flatten_responses(shaped, (shape,))
 
 
-def merge_feeds(responses: DataFrame, registry: DataFrame) -> DataFrame:
+def merge_feeds(responses: DataFrame, registry: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """All headlines of all shapes in one table, duplicates kept."""
-    return flatten_responses(attach_shape(responses, registry))
+    return flatten_responses(attach_shape(responses, registry), keep=keep)
 
 
 def _keeps(headline: Column) -> Column:

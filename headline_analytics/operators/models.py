@@ -13,6 +13,7 @@ from __future__ import annotations
 import json
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import CountVectorizerModel
@@ -28,8 +29,13 @@ MAX_ITER = 10_000
 TOLERANCE = 1e-9
 
 
-def fit_logistic_regression(train: DataFrame, features_col: str = "features", n_train: int | None = None) -> LogisticRegressionModel:
-    """Fit on ``train`` rows (``label`` as a class name, ``features`` a vector)."""
+def fit_logistic_regression(
+    train: DataFrame, features_col: str = "features", n_train: int | None = None, strength: float = 1.0
+) -> LogisticRegressionModel:
+    """Fit on ``train`` rows (``label`` as a class name, ``features`` a vector).
+
+    The penalty on the coefficients is divided by ``strength``.
+    """
     if n_train is None:
         n_train = train.count()
     data = train.withColumn("_y", name_to_index("label").cast("double"))
@@ -37,7 +43,7 @@ def fit_logistic_regression(train: DataFrame, features_col: str = "features", n_
         featuresCol=features_col,
         labelCol="_y",
         family="multinomial",
-        regParam=1.0 / max(n_train, 1),
+        regParam=1.0 / (max(n_train, 1) * strength),
         elasticNetParam=0.0,
         standardization=False,
         fitIntercept=True,
@@ -53,6 +59,11 @@ def predict(model, rows: DataFrame, keep: tuple[str, ...] = ("doc_id", "label"))
     return out.select(*keep, index_to_name(argmax_index("probabilities")).alias("prediction"), "probabilities")
 
 
+def log_losses(predictions: DataFrame) -> DataFrame:
+    """Add ``log_loss``, minus the logarithm of the true class's probability, to ``label, probabilities`` rows."""
+    return predictions.withColumn("log_loss", -F.log(F.try_element_at("probabilities", name_to_index("label") + 1)))
+
+
 def majority_label(train: DataFrame) -> DataFrame:
     """One row, ``majority``: the label with most train rows, the alphabetically first on ties."""
     counts = train.groupBy("label").agg(F.count(F.lit(1)).alias("n"))
@@ -111,3 +122,11 @@ def load_classifier(spark: SparkSession, path: str) -> tuple[PipelineModel, dict
     pipeline = PipelineModel.load(os.path.join(path, "pipeline"))
     row = spark.read.json(os.path.join(path, "settings")).first()
     return pipeline, json.loads(row["settings"]) if row else {}
+
+
+def is_saved(spark: SparkSession, path: str) -> bool:
+    """Whether :func:`save_classifier` has finished at ``path``; it writes the settings last."""
+    try:
+        return not spark.read.schema("settings string").json(os.path.join(path, "settings")).isEmpty()
+    except AnalysisException:
+        return False

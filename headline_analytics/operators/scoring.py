@@ -16,13 +16,16 @@ like the coefficients of the model that it comes from.
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from headline_analytics.functions.labels import CLASS_NAMES, argmax_index, index_to_name, softmax
 from headline_analytics.functions.text import words
+from headline_analytics.operators.features import terms
 
 N_CLASSES = len(CLASS_NAMES)
 
@@ -74,6 +77,23 @@ class WeightScorer:
         return scored.drop("_logits", "_probs")
 
 
+class ModelScorer:
+    """A trained term-count classifier as a scorer, for batch and streaming input alike."""
+
+    def __init__(self, pipeline: PipelineModel):
+        self.pipeline = pipeline
+
+    def score(self, df: DataFrame, text_col: str = "news_text") -> DataFrame:
+        """Add ``prediction_result`` and ``probabilities`` (in class-index order) to ``df``.
+
+        Null text gives null in both; text without known terms gets the intercepts' probabilities.
+        """
+        scored = self.pipeline.transform(terms(df.withColumn("words", words(text_col))))
+        known = F.when(F.col(text_col).isNotNull(), vector_to_array("probability"))
+        scored = scored.select(*df.columns, known.alias("probabilities"))
+        return scored.withColumn("prediction_result", index_to_name(argmax_index("probabilities")))
+
+
 def score_sentiment(decoded: DataFrame, weights: DataFrame, model: str = "lexicon_v1", text_col: str = "news_text") -> DataFrame:
     """Label each decoded headline negative, neutral or positive with a weight table."""
     return WeightScorer(weights, model).score(decoded, text_col)

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headline_analytics.operators import feeds
+from headline_analytics.operators.scoring import WeightScorer
+from headline_analytics.plans.serving import sentiment_balance
 from headline_analytics.session import spread
 from headline_analytics.sources.messages import encode_message_value
 
@@ -51,3 +53,16 @@ def run_ingest(spark: SparkSession, responses_path: str, registry: DataFrame, ou
     responses = spread(spark.read.schema(feeds.RESPONSE_SCHEMA).parquet(responses_path))
     write_ingest(headline_messages(responses, registry), rejects(responses, registry), out_dir)
     return spark.read.parquet(os.path.join(out_dir, "headlines"))
+
+
+def feed_sentiment_trend(responses: DataFrame, registry: DataFrame, scorer: WeightScorer) -> DataFrame:
+    """``feed, day, headlines, negative_n, neutral_n, positive_n, balance`` of each feed's new headlines.
+
+    A headline is new on the UTC day of the earliest poll that brought it; later polls with the
+    same text change nothing.  Texts are compared exactly, within their feed.  Repeats are combined
+    before the shuffle, and each text is scored once.
+    """
+    merged = feeds.merge_feeds(responses, registry, keep=("fetched_at",))
+    first_seen = merged.groupBy("feed", "headline").agg(F.min("fetched_at").alias("first_at"))
+    scored = scorer.score(first_seen, text_col="headline")
+    return sentiment_balance(scored, ["feed", F.to_date("first_at").alias("day")], "headlines")

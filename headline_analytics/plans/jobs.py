@@ -12,10 +12,10 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from headline_analytics.functions.labels import name_to_index
+from headline_analytics.functions.labels import index_to_name, name_to_index
 from headline_analytics.functions.text import alphabetic, is_clean_text, tokens
-from headline_analytics.operators import evaluation, features, feeds, models, paragraphs, profile, scoring, subwords, vectors
-from headline_analytics.plans import ingest, modeling, profiling, serving, tables
+from headline_analytics.operators import evaluation, features, feeds, models, paragraphs, profile, projection, scoring, subwords, vectors
+from headline_analytics.plans import ingest, modeling, profiling, serving, tables, watchlist
 from headline_analytics.session import load_table, output_dir
 from headline_analytics.sources import corpus as corpus_src
 from headline_analytics.sources import feeds as feed_src
@@ -84,6 +84,13 @@ def sentiment_by_period(spark: SparkSession, data_dir: str, period: str = "day")
     return serving.sentiment_by_period(_scored_messages(spark, data_dir), period)
 
 
+def watchlist_sentiment(
+    spark: SparkSession, data_dir: str, names: tuple[str, ...] = watchlist.NAMES, model: str = "lexicon_v1"
+) -> DataFrame:
+    """Weekly sentiment of the headlines that name a watched company or place."""
+    return watchlist.watchlist_sentiment(tables.messages(spark, data_dir), tables.weights(spark, data_dir), names, model)
+
+
 def latest_scored_rows(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     """The newest headlines, scored.  Only these are decoded and scored."""
     records = serving.stamp_processing_time(load_table(spark, data_dir, "headline_messages"), "produced_at")
@@ -274,6 +281,12 @@ def publish_headlines(
     return landed
 
 
+def feed_sentiment_trend(spark: SparkSession, data_dir: str, model: str = "lexicon_v1") -> DataFrame:
+    """Daily sentiment of each feed's new headlines, each counted once however often polls repeat it."""
+    scorer = scoring.WeightScorer(tables.weights(spark, data_dir), model)
+    return ingest.feed_sentiment_trend(tables.responses(spark, data_dir), tables.registry(spark, data_dir), scorer)
+
+
 def feed_health_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Responses by outcome and headlines yielded, per feed and poll day."""
     return feeds.feed_health_report(tables.responses(spark, data_dir), tables.registry(spark, data_dir))
@@ -428,6 +441,23 @@ def train_doc2vec_logreg(spark: SparkSession, data_dir: str) -> DataFrame:
     return modeling.held_out_metrics(_trained(spark, data_dir, "paragraph_vectors").predictions)
 
 
+def train_encoder_logreg(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out accuracy and weighted F1 of frozen encoder vectors plus logistic regression."""
+    trained = modeling.train_encoder_logreg(split_train_test(spark, data_dir), load_table(spark, data_dir, "encoder_vectors"))
+    return modeling.held_out_metrics(trained.predictions)
+
+
+def train_classifier_head(spark: SparkSession, data_dir: str, out_dir: str | None = None, rounds: int = 5) -> DataFrame:
+    """A neural head on frozen encoder vectors: its train loss and held-out metrics after each round."""
+    path = out_dir or output_dir(spark, "classifier-head")
+    return modeling.train_classifier_head(split_train_test(spark, data_dir), load_table(spark, data_dir, "encoder_vectors"), path, rounds)
+
+
+def tune_classifier(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The classifier's regularisation chosen by cross-validation; the refitted model is tested and saved."""
+    return modeling.tune_classifier(_prepared(spark, data_dir), out_dir or output_dir(spark, "tuned-classifier"))
+
+
 def persist_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Save the term-count classifier, reload it in a new session and score the test rows."""
     trained = _trained(spark, data_dir, "count_vectors")
@@ -465,6 +495,17 @@ def minmax_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     return vectors.minmax_scale(load_table(spark, data_dir, "embeddings"))
 
 
+def project_2d(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Embeddings laid out in two dimensions, cosine neighbours close together."""
+    return projection.project_2d(load_table(spark, data_dir, "embeddings")).select("vec_id", "label", "x", "y")
+
+
+def umap_hexbin(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-class hexagonal cell counts of the two-dimensional layout."""
+    label = index_to_name(F.pmod("label", F.lit(3)))
+    return vectors.hexbin_density(project_2d(spark, data_dir).withColumn("label", label))
+
+
 def hexbin_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-class hexagonal cell counts of the first two embedding dimensions."""
     return vectors.hexbin_density(vectors.embedding_points(load_table(spark, data_dir, "embeddings")))
@@ -560,6 +601,45 @@ def stream_sentiment(spark: SparkSession, data_dir: str, model: str = "lexicon_v
     return spark.read.parquet(os.path.join(path, "table"))
 
 
+def serve_trained_classifier(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    starting: str = "earliest",
+    max_files_per_trigger: int | None = None,
+    bootstrap_servers: str | None = None,
+    topic: str = "headlines",
+    max_records_per_trigger: int = 10_000,
+) -> DataFrame:
+    """Fit the term-count classifier, save it, and let a stream label every headline message with the saved model.
+
+    Messages come from the topic if ``bootstrap_servers`` is given, else from the landed table.
+    A later run with the same ``out_dir`` uses the model saved there and goes on where the stream ended.
+    """
+    path = out_dir or output_dir(spark, "served-classifier")
+    model_path = os.path.join(path, "model")
+    if not models.is_saved(spark, model_path):
+        trained = _trained(spark, data_dir, "count_vectors")
+        models.save_classifier(trained.pipeline, model_path, {"features": "count_vectors", "n_train": trained.n_train})
+    pipeline, _ = models.load_classifier(spark, model_path)
+    records = msg.read_headline_stream(
+        spark,
+        path=None if bootstrap_servers else _table_path(data_dir, "headline_messages"),
+        bootstrap_servers=bootstrap_servers,
+        topic=topic,
+        starting=starting,
+        max_records_per_trigger=max_records_per_trigger,
+        max_files_per_trigger=max_files_per_trigger,
+        start_time_path=os.path.join(path, "_start_time"),
+    )
+    table = os.path.join(path, "table")
+    query = stream_serving.start_classifier_stream(
+        records, scoring.ModelScorer(pipeline), table, os.path.join(path, "_checkpoint"), available_now=True
+    )
+    query.awaitTermination()
+    return spark.read.parquet(table)
+
+
 def stream_sentiment_counts(spark: SparkSession, data_dir: str, model: str = "lexicon_v1", out_dir: str | None = None) -> DataFrame:
     """Per-day sentiment counts kept as streaming state (3-day lateness bound), read when caught up."""
     path = out_dir or output_dir(spark, "daily-counts-stream")
