@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from headline_analytics.functions.labels import index_to_name, name_to_index
 from headline_analytics.functions.text import alphabetic, is_clean_text, tokens
-from headline_analytics.operators import evaluation, features, feeds, models, paragraphs, profile, projection, scoring, subwords, vectors
+from headline_analytics.operators import evaluation, features, feeds, models, paragraphs, profile, projection, scoring, subwords, vectors, word_vectors
 from headline_analytics.plans import ingest, modeling, profiling, serving, tables, watchlist
 from headline_analytics.session import load_table, output_dir
 from headline_analytics.sources import corpus as corpus_src
@@ -422,8 +422,8 @@ def encode_subwords(spark: SparkSession, data_dir: str, max_length: int = subwor
 
 
 def train_word_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """100-dimensional skip-gram word vectors (window 5) learned from the train documents' words."""
-    return features.train_word_vectors(_prepared(spark, data_dir))
+    """100-dimensional word vectors (window 5) learned from the train documents' words."""
+    return word_vectors.train_word_vectors(_prepared(spark, data_dir))
 
 
 def train_word2vec_logreg(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from headline_analytics.functions.labels import CLASS_NAMES, name_to_index
 from headline_analytics.operators import evaluation, features, models, paragraphs, profile
+from headline_analytics.operators.word_vectors import train_word_vectors
 from headline_analytics.session import cut_lineage, write_table
 
 
@@ -85,16 +86,15 @@ def train_mean_vector_logreg(prepared: DataFrame, word_vectors: DataFrame) -> Tr
     return train_vector_logreg(vectors, prepared)
 
 
-def train_word2vec_logreg(prepared: DataFrame, seed: int = 42) -> Trained:
+def train_word2vec_logreg(prepared: DataFrame) -> Trained:
     """Word vectors learned on train documents, averaged per document, plus logistic regression."""
-    word_vectors = cut_lineage(features.train_word_vectors(prepared, seed=seed))
-    vectors = features.mean_document_vectors(prepared, word_vectors)
+    vectors = features.mean_document_vectors(prepared, write_table(train_word_vectors(prepared), "word-vectors"))
     return train_vector_logreg(vectors, prepared)
 
 
-def train_doc2vec_logreg(prepared: DataFrame, seed: int = 42) -> Trained:
+def train_doc2vec_logreg(prepared: DataFrame) -> Trained:
     """Paragraph vectors (word vectors learned on train documents, held fixed) plus logistic regression."""
-    vectors = cut_lineage(paragraphs.paragraph_vectors(prepared, seed=seed))
+    vectors = write_table(paragraphs.paragraph_vectors(prepared), "paragraph-vectors")
     return train_vector_logreg(vectors, prepared)
 
 
@@ -108,7 +108,7 @@ def encoder_rows(encoder_vectors: DataFrame) -> DataFrame:
 
 
 def train_classifier_head(
-    split: DataFrame, encoder_vectors: DataFrame, out_dir: str, rounds: int = 5, hidden: int = 32, passes: int = 20, seed: int = 0
+    split: DataFrame, encoder_vectors: DataFrame, out_dir: str, rounds: int = 5, hidden: int = 32, passes: int = 5, seed: int = 0
 ) -> DataFrame:
     """A small neural head on frozen encoder vectors, trained in rounds of ``passes`` steps.
 

@@ -1,27 +1,73 @@
-"""Paragraph vectors: the per-document optimisation and the distributed job."""
+"""Learned word and paragraph vectors.  The documents are made up for these tests."""
 
 from __future__ import annotations
 
 import os
+import random
 
 import numpy as np
+import pytest
 
-from headline_analytics.operators.paragraphs import infer_vector
+from headline_analytics.operators.paragraphs import paragraph_vectors
+from headline_analytics.operators.word_vectors import near_words, train_word_vectors
 from headline_analytics.plans import jobs
 
+SCHEMA = "doc_id long, label string, words array<string>, split string"
 
-def test_inferred_vector_prefers_its_own_words():
-    rng = np.random.default_rng(0)
-    vectors = rng.normal(size=(50, 16)) / 4
-    cdf = np.cumsum(np.ones(50)) / 50
-    own = np.array([3, 7, 7, 11])
-    v = infer_vector(own, vectors, cdf, seed=5, epochs=40, negatives=5, rate=0.05)
-    again = infer_vector(own, vectors, cdf, seed=5, epochs=40, negatives=5, rate=0.05)
-    assert np.array_equal(v, again)
-    others = np.setdiff1d(np.arange(50), own)
-    assert (vectors[own] @ v).mean() > (vectors[others] @ v).mean() + 0.2
-    empty = infer_vector(np.array([], dtype=np.int64), vectors, cdf, seed=5, epochs=40, negatives=5, rate=0.05)
-    assert empty.shape == (16,)
+
+@pytest.fixture(scope="module")
+def topics(spark):
+    """Documents of three topics, which share a few common words."""
+    draw = random.Random(6)
+    own = [[f"{c}{k}" for k in range(40)] for c in "abc"]
+    rows = []
+    for i in range(600):
+        words = [draw.choice(own[i % 3]) if draw.random() < 0.7 else f"common{draw.randrange(10)}" for _ in range(draw.randint(5, 25))]
+        rows.append((i, "abc"[i % 3], words, "test" if i % 5 == 0 else "train"))
+    rows += [(900, "a", [], "train"), (901, "a", None, "train"), (902, "a", ["unseen"], "test"), (903, "a", ["alone"], "train")]
+    return spark.createDataFrame(rows, SCHEMA)
+
+
+def same_topic(vectors, topics):
+    """The share of vectors whose nearest other one, by cosine, has their topic; a third by chance."""
+    unit = vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
+    near = unit @ unit.T
+    np.fill_diagonal(near, -2)
+    return (topics[near.argmax(axis=1)] == topics).mean()
+
+
+def test_near_words(spark):
+    docs = [["x", "y", "x", "z"], ["y"], None, ["x", "x"]]
+    found = {(r["token"], r["other"]): r["n"] for r in near_words(spark.createDataFrame([(d,) for d in docs], "words array<string>"), 2).collect()}
+    expected = {}
+    for words in docs:
+        for i, a in enumerate(words or []):
+            for j, b in enumerate(words):
+                if 0 < abs(i - j) <= 2:
+                    expected[a, b] = expected.get((a, b), 0) + 1
+    assert found == expected
+
+
+def test_word_vectors_follow_use_and_not_partitions(topics):
+    rows = sorted(train_word_vectors(topics).collect())
+    again = sorted(train_word_vectors(topics.repartition(7)).collect())
+    vectors, others = (np.array([r["vector"] for r in x]) for x in (rows, again))
+    words = [r["token"] for r in rows]
+    assert words == [r["token"] for r in again] and "unseen" not in words and vectors.shape[1] == 100
+    np.testing.assert_allclose(vectors, others, atol=1e-6)
+    assert not vectors[words.index("alone")].any()
+    ours = [k for k, w in enumerate(words) if len(w) < 4]
+    assert same_topic(vectors[ours], np.array([words[k][0] for k in ours])) > 0.95
+
+
+def test_paragraph_vectors_part_topics(topics):
+    rows = {r["doc_id"]: r for r in paragraph_vectors(topics).collect()}
+    assert len(rows) == topics.count()
+    assert all(len(r["vector"]) == 100 and np.isfinite(r["vector"]).all() for r in rows.values())
+    assert not any(any(rows[k]["vector"]) for k in (900, 901, 902))
+    unseen = [r for k, r in rows.items() if k < 600 and k % 5 == 0]
+    assert same_topic(np.array([r["vector"] for r in unseen]), np.array([r["label"] for r in unseen])) > 0.95
+    assert paragraph_vectors(topics.limit(0)).count() == 0
 
 
 def test_every_document_gets_one_vector(spark, data_root):
