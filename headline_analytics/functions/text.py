@@ -42,8 +42,12 @@ def _col(c: Column | str) -> Column:
 
 
 def tokens(text: Column | str) -> Column:
-    """Lower-case ``text`` and cut it into word and punctuation tokens, in order."""
-    return F.regexp_extract_all(F.lower(_col(text)), F.lit(TOKEN_PATTERN), 0)
+    """Lower-case ``text`` and cut it into word and punctuation tokens, in order.
+
+    Characters are lower-cased one by one: a sigma at the end of a word becomes the ordinary one.
+    """
+    one_sigma = F.replace(_col(text), F.lit("Σ"), F.lit("σ"))
+    return F.regexp_extract_all(F.lower(one_sigma), F.lit(TOKEN_PATTERN), 0)
 
 
 def alphabetic(tokens_col: Column | str) -> Column:

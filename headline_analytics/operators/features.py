@@ -62,12 +62,12 @@ def count_vectors(split_terms: DataFrame, vocab: DataFrame | None = None) -> Dat
     """
     if vocab is None:
         vocab = vocabulary(split_terms)
-    counts = (
-        split_terms.select("doc_id", F.explode("terms").alias("token"))
-        .groupBy("doc_id", "token")
-        .agg(F.count(F.lit(1)).alias("tf"))
-    )
-    return counts.join(vocab.select("token"), "token", "left_semi").select("doc_id", "token", "tf")
+    return term_counts(split_terms).join(vocab.select("token"), "token", "left_semi").select("doc_id", "token", "tf")
+
+
+def term_counts(split_terms: DataFrame) -> DataFrame:
+    """``doc_id, token, tf`` for every term of every document."""
+    return split_terms.select("doc_id", F.explode("terms").alias("token")).groupBy("doc_id", "token").agg(F.count(F.lit(1)).alias("tf"))
 
 
 def smoothed_idf(vocab: DataFrame, n_train_docs: int) -> DataFrame:
@@ -80,8 +80,9 @@ def tfidf_vectors(split_terms: DataFrame) -> DataFrame:
     """``doc_id, token, weight``: tf * idf, L2-normalised per document."""
     vocab = vocabulary(split_terms)
     n_train = split_terms.where(F.col("split") == "train").count()
-    idf = smoothed_idf(vocab, n_train)
-    weighted = count_vectors(split_terms, vocab).join(idf, "token").withColumn("w", F.col("tf") * F.col("idf"))
+    # Terms outside the train vocabulary have no idf and drop out here.
+    counts = term_counts(split_terms).join(smoothed_idf(vocab, n_train), "token")
+    weighted = counts.withColumn("w", F.col("tf") * F.col("idf"))
     norms = weighted.groupBy("doc_id").agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("norm"))
     return weighted.join(norms, "doc_id").select("doc_id", "token", (F.col("w") / F.col("norm")).alias("weight"))
 

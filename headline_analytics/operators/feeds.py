@@ -73,9 +73,11 @@ def attach_shape(responses: DataFrame, registry: DataFrame) -> DataFrame:
 def _parsed(df: DataFrame) -> DataFrame:
     """Add ``_doc``: the body as a variant when it is wholly one JSON object, else null.
 
-    The parser stops after the first value, so the body is parsed as the first of
+    Of members with one name the last counts, as is usual; Spark's parser needs a session
+    setting for that.  It stops after the first value, so the body is parsed as the first of
     two array items: anything behind the object keeps the second from its place.
     """
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     body = F.col("body")
     pair = F.try_parse_json(F.concat(F.lit("["), body, F.lit(',"end of body"]')))
     whole = F.try_variant_get(pair, "$[1]", "string") == "end of body"

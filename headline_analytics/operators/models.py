@@ -13,15 +13,16 @@ from __future__ import annotations
 import json
 import os
 
-from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from headline_analytics.functions.labels import CLASS_NAMES, argmax_index, index_to_name, name_to_index
+from headline_analytics.session import read_written
 
 # The optimum is unique, so the fit runs until it converges; the iteration limit
 # only stops a fit that never would.  Each iteration is one pass over the train rows.
@@ -126,7 +127,5 @@ def load_classifier(spark: SparkSession, path: str) -> tuple[PipelineModel, dict
 
 def is_saved(spark: SparkSession, path: str) -> bool:
     """Whether :func:`save_classifier` has finished at ``path``; it writes the settings last."""
-    try:
-        return not spark.read.schema("settings string").json(os.path.join(path, "settings")).isEmpty()
-    except AnalysisException:
-        return False
+    schema = StructType([StructField("settings", StringType())])
+    return not read_written(spark, os.path.join(path, "settings"), schema, "json").isEmpty()

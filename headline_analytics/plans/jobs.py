@@ -8,15 +8,17 @@ from __future__ import annotations
 
 import os
 import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from headline_analytics.functions.labels import index_to_name, name_to_index
 from headline_analytics.functions.text import alphabetic, is_clean_text, tokens
 from headline_analytics.operators import evaluation, features, feeds, models, paragraphs, profile, projection, scoring, subwords, vectors, word_vectors
 from headline_analytics.plans import ingest, modeling, profiling, serving, tables, watchlist
-from headline_analytics.session import load_table, output_dir
+from headline_analytics.session import load_table, output_dir, read_written, write_table
 from headline_analytics.sources import corpus as corpus_src
 from headline_analytics.sources import feeds as feed_src
 from headline_analytics.sources import messages as msg
@@ -61,15 +63,22 @@ def score_sentiment(spark: SparkSession, data_dir: str, model: str = "lexicon_v1
     return scored.select("msg_offset", "news_text", "prediction_result")
 
 
-def _scored_messages(spark: SparkSession, data_dir: str, model: str = "lexicon_v1") -> DataFrame:
-    """Scored rows of every landed message, with record time as the clock and its month."""
-    return serving.score_messages(tables.messages(spark, data_dir), tables.weights(spark, data_dir), model)
+def _scored_messages(spark: SparkSession, data_dir: str, model: str = "lexicon_v1", in_ranges: bool = False) -> DataFrame:
+    """Scored rows of every landed message, with record time as the clock and its month.
+
+    ``in_ranges`` parts the records by time before they are scored, as a sorted table needs them.
+    """
+    if in_ranges:
+        messages = load_table(spark, data_dir, "headline_messages").repartitionByRange("produced_at")
+    else:
+        messages = tables.messages(spark, data_dir)
+    return serving.score_messages(messages, tables.weights(spark, data_dir), model)
 
 
 def score_message_backlog(spark: SparkSession, data_dir: str, model: str = "lexicon_v1", out_dir: str | None = None) -> DataFrame:
     """Every landed message scored into the month-partitioned table; a rerun replaces its months."""
     path = out_dir or output_dir(spark, "backlog")
-    serving.write_monthly_table(_scored_messages(spark, data_dir, model), path)
+    serving.write_monthly_table(_scored_messages(spark, data_dir, model, in_ranges=True), path, in_ranges=True)
     return serving.read_monthly_table(spark, path)
 
 
@@ -117,7 +126,7 @@ def class_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_labeled_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Parsed corpus records with their stable document id; the others go to a ``quarantine`` table."""
     path = out_dir or output_dir(spark, "corpus")
-    corpus_quarantine(spark, data_dir).write.parquet(os.path.join(path, "quarantine"))
+    corpus_quarantine(spark, data_dir).write.mode("overwrite").parquet(os.path.join(path, "quarantine"))
     return tables.documents(spark, data_dir)
 
 
@@ -184,10 +193,10 @@ def top_words(spark: SparkSession, data_dir: str, k: int = 50) -> DataFrame:
 
 def vocabulary_growth(spark: SparkSession, data_dir: str, hop: int = 100) -> DataFrame:
     """Distinct tokens seen per class after each ``hop`` tokens."""
-    summary = class_summary(spark, data_dir)
-    row = summary.agg(F.min("unique_words").alias("l")).first()
-    smallest = int(row["l"]) if row and row["l"] is not None else 0
-    return profile.vocabulary_growth(tables.tokenized(spark, data_dir), smallest, hop)
+    tokenized = write_table(tables.tokenized(spark, data_dir), "tokens")
+    words = tokenized.select("label", F.explode_outer(alphabetic("tokens")).alias("word"))
+    row = words.groupBy("label").agg(F.countDistinct("word").alias("unique_words")).agg(F.min("unique_words").alias("l")).first()
+    return profile.vocabulary_growth(tokenized, int(row["l"] or 0), hop)
 
 
 def length_histogram(spark: SparkSession, data_dir: str, bins: int = 10) -> DataFrame:
@@ -202,7 +211,7 @@ def length_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def length_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents beyond their class's whiskers."""
-    lengths = tables.lengths(spark, data_dir)
+    lengths = write_table(tables.lengths(spark, data_dir), "lengths")
     return profile.length_outliers(lengths, profile.length_box_stats(lengths))
 
 
@@ -229,9 +238,9 @@ def validate_responses(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Outcome of every landed feed response; those that are not ok also go to a ``rejects`` table."""
     path = out_dir or output_dir(spark, "validation")
     checked = feeds.validate_responses(tables.responses(spark, data_dir), tables.registry(spark, data_dir), keep=("error",))
-    checked.write.parquet(os.path.join(path, "outcomes"))
+    checked.write.mode("overwrite").parquet(os.path.join(path, "outcomes"))
     outcomes = spark.read.schema(checked.schema).parquet(os.path.join(path, "outcomes"))
-    outcomes.where("outcome <> 'ok'").write.parquet(os.path.join(path, "rejects"))
+    outcomes.where("outcome <> 'ok'").write.mode("overwrite").parquet(os.path.join(path, "rejects"))
     return outcomes.drop("error")
 
 
@@ -262,7 +271,8 @@ def publish_headlines(
 ) -> DataFrame:
     """Publish every merged headline as a keyless UTF-8 JSON string message, and return the messages.
 
-    They are written to a folder and, if a broker is given, from there to its topic.
+    They are written to a folder and, if a broker is given, from there to its topic.  A later run
+    with the same ``out_dir`` publishes only headlines that no earlier one has.
     """
     path = os.path.join(out_dir or output_dir(spark, "published"), "messages")
     merged = merge_feeds(spark, data_dir)
@@ -273,12 +283,15 @@ def publish_headlines(
         F.lit(None).cast("binary").alias("msg_key"),
         msg.encode_message_value("headline").alias("msg_value"),
     )
-    msg.land_messages(messages, path)
-    landed = spark.read.schema(messages.schema).parquet(path)
+    schema = StructType([*messages.schema, StructField("run", StringType())])
+    run = uuid.uuid4().hex
+    earlier = read_written(spark, path, schema).select("response_id", "pos")
+    msg.land_messages(messages.join(earlier, ["response_id", "pos"], "left_anti").select(*messages.columns), os.path.join(path, f"run={run}"))
+    landed = read_written(spark, path, schema)
     if bootstrap_servers:
-        records = landed.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"), F.lit(topic).alias("topic"))
+        records = landed.where(F.col("run") == run).select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"), F.lit(topic).alias("topic"))
         msg.write_to_topic(records, bootstrap_servers)
-    return landed
+    return landed.drop("run")
 
 
 def feed_sentiment_trend(spark: SparkSession, data_dir: str, model: str = "lexicon_v1") -> DataFrame:
@@ -367,7 +380,7 @@ def count_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tfidf_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Smoothed, L2-normalised TF-IDF weights per document, in long form."""
-    return features.tfidf_vectors(_prepared(spark, data_dir))
+    return features.tfidf_vectors(write_table(_prepared(spark, data_dir).select("doc_id", "split", "terms"), "terms"))
 
 
 def mean_document_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -680,6 +693,6 @@ def write_jdbc(
 def write_monthly_table(spark: SparkSession, data_dir: str, model: str = "lexicon_v1", out_dir: str | None = None) -> DataFrame:
     """The scored backlog stored partitioned by month, time-sorted within a month, and read back."""
     path = out_dir or output_dir(spark, "monthly")
-    scored = _scored_messages(spark, data_dir, model).select("news_text", "prediction_result", "timestamp", "month")
-    serving.write_monthly_table(scored, path)
+    scored = _scored_messages(spark, data_dir, model, in_ranges=True).select("news_text", "prediction_result", "timestamp", "month")
+    serving.write_monthly_table(scored, path, in_ranges=True)
     return serving.read_monthly_table(spark, path)

@@ -6,7 +6,9 @@ import os
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def get_session(app_name: str = "headline-analytics", master: str | None = None) -> SparkSession:
@@ -110,3 +112,13 @@ def write_table(df: DataFrame, name: str) -> DataFrame:
     path = output_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def read_written(spark: SparkSession, path: str, schema: StructType, file_format: str = "parquet") -> DataFrame:
+    """The table at ``path``, or an empty one if no run has written it yet."""
+    try:
+        return spark.read.schema(schema).format(file_format).load(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
