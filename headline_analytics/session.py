@@ -55,13 +55,16 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
 def stream_parquet(reader, path: str) -> DataFrame:
     """Open a Parquet file stream on ``path``.
 
-    A landing folder is streamed as it is.  A path naming one local Parquet
-    file (a table kept as a single file) is streamed as its folder narrowed
-    to that file name, since a file stream source must watch a folder.
+    A landing folder is streamed as it is.  A path naming one Parquet file (a
+    table kept as a single file) is streamed as its folder narrowed to that
+    file name, since a file stream source must watch a folder.  Spark's own
+    file systems are asked, so any store that it reads will do.
     """
-    if os.path.isfile(path):
-        folder, name = os.path.split(os.path.abspath(path))
-        return reader.option("pathGlobFilter", name).parquet(folder)
+    spark = SparkSession.active()
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = place.getFileSystem(spark._jsc.hadoopConfiguration())
+    if files.exists(place) and files.getFileStatus(place).isFile():
+        return reader.option("pathGlobFilter", place.getName()).parquet(files.makeQualified(place).getParent().toString())
     return reader.parquet(path)
 
 
