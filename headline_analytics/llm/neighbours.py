@@ -156,11 +156,11 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOU
     Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``, the Euclidean
     distance in double precision, nearest first and ties by id.  A query's own id
     is no candidate.  Equal vectors are one vertex that keeps its ``k + 1`` least ids,
-    more than any result can show.  With fewer than ``k`` candidates all are returned;
+    more than any result can show.  Rows that are repeated count once.  With fewer than ``k`` candidates all are returned;
     without queries or vectors nothing is.
     """
     spark = vectors.sparkSession
-    least = F.row_number().over(Window.partitionBy("vector").orderBy("vec_id"))
+    least = F.dense_rank().over(Window.partitionBy("vector").orderBy("vec_id"))
     distinct = vectors.withColumn("n", least).where(F.col("n") <= k + 1)
     distinct = materialize(distinct.groupBy("vector").agg(F.sort_array(F.collect_set("vec_id")).alias("ids")), "vertices")
     shards = max(1, round(distinct.count() / SHARD_VECTORS))
@@ -188,7 +188,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOU
 
         return index.mapInArrow(search, "query_id long, vec_id long, score double")
 
-    for row in queries.toLocalIterator():
+    for row in queries.distinct().toLocalIterator():
         block.append(row)
         if len(block) == QUERY_BLOCK:
             found, block = found.union(searched(block)), []

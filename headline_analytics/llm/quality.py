@@ -159,7 +159,9 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, rows: int = TRAINING
     """Train on at most ``rows`` of the labelled documents ``labels(doc_id, quality)``.
 
     A fifth of them serves only to fit the temperature.  Rows without a label, an
-    id or a matching document are left out; at least one of each label is needed.
+    id or a matching document are left out.  Labels of one kind can't tell documents
+    apart, so every document then scores 1, or 0 if all labelled ones are bad; without
+    labels it scores 1.
     """
     spark = docs.sparkSession
     chosen = labels.where("quality IN (0, 1) AND doc_id IS NOT NULL").select("doc_id", "quality")
@@ -178,7 +180,10 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, rows: int = TRAINING
 
     data = sample.mapInArrow(pool, "doc_id long, quality int, inputs array<float>").toPandas().sort_values("doc_id")
     if data["quality"].nunique() < 2:
-        raise ValueError("training needs labelled documents of both qualities")
+        same = 40.0 if (data["quality"] == 1).all() else -40.0
+        width = 2 * DIMENSIONS + 1
+        layers = [np.zeros((width, 1)), np.zeros(1), np.zeros((1, 1)), np.full(1, same)]
+        return QualityModel(vectors, np.zeros(width), np.ones(width), layers, 1.0)
     inputs, quality = np.stack(data["inputs"].to_list()).astype(float), data["quality"].to_numpy()
     apart = np.arange(len(data)) % 5 == 4
     mean, scale, layers = train_network(inputs[~apart], quality[~apart])

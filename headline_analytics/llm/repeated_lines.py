@@ -178,12 +178,15 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     Every row stays, with all its columns; a text of nothing else becomes empty.  A
     column that is already named ``repeated`` is replaced.
     """
-    found = repeated_lines(docs, id_col, text_col).select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), F.col("repeated").alias("_repeated"))
+    # Longer than every name in the table, so that none can be the same.
+    name = "_" * max(map(len, docs.columns))
+    key_id, key, numbers = f"{name}_id", f"{name}_key", f"{name}_repeated"
+    found = repeated_lines(docs, id_col, text_col).select(F.col("doc_id").alias(key_id), F.col("text_key").alias(key), F.col("repeated").alias(numbers))
     own_id = F.col(id_col).cast("long")
-    joined = docs.join(found, F.col("_id").eqNullSafe(own_id) & (F.col("_key") == F.xxhash64(own_id, text_col)), "left")
-    kept = F.filter(F.split(text_col, "\n"), lambda line, k: ~F.array_contains("_repeated", k))
-    text = F.when(F.col("_repeated").isNull(), F.col(text_col)).otherwise(F.array_join(kept, "\n"))
-    return joined.withColumns({text_col: text, "repeated": F.coalesce("_repeated", F.expr("CAST(array() AS array<int>)"))}).drop("_id", "_key", "_repeated")
+    joined = docs.join(found, F.col(key_id).eqNullSafe(own_id) & (F.col(key) == F.xxhash64(own_id, text_col)), "left")
+    kept = F.filter(F.split(text_col, "\n"), lambda line, k: ~F.array_contains(numbers, k))
+    text = F.when(F.col(numbers).isNull(), F.col(text_col)).otherwise(F.array_join(kept, "\n"))
+    return joined.withColumns({text_col: text, "repeated": F.coalesce(numbers, F.expr("CAST(array() AS array<int>)"))}).drop(key_id, key, numbers)
 
 
 def document_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:

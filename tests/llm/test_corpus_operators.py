@@ -198,3 +198,24 @@ def test_quality_on_held_out_labels(spark):
     scored = quality.document_quality(spark, folder).where("held_out").join(labels, "doc_id")
     right, n = scored.selectExpr("sum(int(predicted = quality))", "count(*)").first()
     assert n > 50 and right >= 0.95 * n
+
+
+def test_quality_without_both_labels(spark, docs, nothing):
+    labels = spark.createDataFrame([(1, 0), (2, 0), (3, None), (None, 1), (99, 1)], "doc_id long, quality int")
+    for known, score in ((labels, 0.0), (labels.limit(0), 1.0)):
+        scored = quality.score_quality(docs, quality.train_quality_model(docs, known))
+        assert {round(r["score"], 9) for r in scored.collect()} == {score}
+    assert quality.score_quality(nothing, quality.train_quality_model(nothing, labels)).count() == 0
+
+
+def test_neighbours_of_repeated_rows(spark):
+    rows = [(1, [1.0, 0.0])] * 15 + [(k, [1.0, 0.0]) for k in range(2, 8)] + [(100, [1.0, 0.1])] * 2
+    vectors = neighbours.usable_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
+    found = neighbours.nearest_neighbours(vectors, vectors.where("vec_id = 100")).orderBy("rank").collect()
+    assert [(r["rank"], r["vec_id"]) for r in found] == [(k, k) for k in range(1, 8)]
+
+
+def test_line_removal_keeps_clashing_columns(spark):
+    rows = [(1, "a line that comes twice here", 7, "x"), (2, "a line that comes twice here\nanother one", 8, "y")]
+    out = repeated_lines.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string, _id long, _key string"))
+    assert sorted((r["doc_id"], r["text"], r["_id"], r["_key"]) for r in out.collect()) == [(1, rows[0][1], 7, "x"), (2, "another one", 8, "y")]
