@@ -38,11 +38,6 @@ def index_to_name(index: Column | str) -> Column:
     return F.try_element_at(_literal_map(dict(enumerate(CLASS_NAMES))), _col(index).cast("int"))
 
 
-def polarity_to_name(polarity: Column | str) -> Column:
-    """Polarity (-1, 0, 1) to class name; anything else gives null."""
-    return F.try_element_at(_literal_map({v: k for k, v in POLARITY.items()}), _col(polarity).cast("int"))
-
-
 def softmax(scores: Column | str, size: int | None = None) -> Column:
     """Softmax of an array of class scores, computed without overflow.
 
@@ -69,10 +64,3 @@ def argmax_index(values: Column | str) -> Column:
     """Index of the largest value, the lowest index on ties; null for a null array."""
     v = _col(values)
     return (F.array_position(v, F.array_max(v)) - 1).cast("int")
-
-
-def decide(scores: Column | str) -> tuple[Column, Column, Column]:
-    """(probabilities, label, confidence) from class scores in class-index order."""
-    probs = softmax(scores)
-    idx = argmax_index(probs)
-    return probs, index_to_name(idx), F.try_element_at(probs, idx + 1)

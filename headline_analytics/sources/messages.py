@@ -68,23 +68,6 @@ def encode_message_value(headline_col: str = "headline") -> F.Column:
     return F.encode(json_text, "UTF-8")
 
 
-def publish_headlines(
-    headlines: DataFrame,
-    topic: str = "headlines",
-    headline_col: str = "headline",
-) -> DataFrame:
-    """Encode flattened headlines as keyless topic records: ``key, value, topic``.
-
-    The result can be written with ``write.format('kafka')`` (or
-    ``writeStream``), or landed as files with :func:`land_messages`.
-    """
-    return headlines.select(
-        F.lit(None).cast("binary").alias("key"),
-        encode_message_value(headline_col).alias("value"),
-        F.lit(topic).alias("topic"),
-    )
-
-
 def write_to_topic(messages: DataFrame, bootstrap_servers: str) -> None:
     """Write encoded messages to Kafka (needs the Kafka connector on the classpath)."""
     messages.write.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers).save()
