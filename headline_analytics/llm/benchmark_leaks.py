@@ -3,7 +3,8 @@
 The items form a BM25 inverted index.  Every document is cut into overlapping
 passages, each one a query, and block-max WAND retrieves every item whose score
 reaches the threshold.  A retrieved item is a leak if enough of its question and
-of its answer stands in the document as runs of shared words.
+of its answer stands in the document as runs of shared words.  An answer may also
+stand behind its question with single words changed.
 
 Scores are scaled by the item's own score as a query, so 1 means that a passage
 has every term of the item and one threshold fits short and long items.
@@ -28,6 +29,8 @@ K1, B = 1.2, 0.75
 LEAST_SCORE = 0.5
 LEAST_OVERLAP = 0.7
 RUN_WORDS = 5
+#: Words that an edited answer may have moved from its place after the question.
+MOVED_WORDS = 2
 BLOCK_ITEMS = 2
 #: Items in one index.  More items make more indexes, each searched by all documents.
 INDEX_ITEMS = 50_000
@@ -50,6 +53,7 @@ class ItemIndex:
     """An inverted index whose postings lie in blocks of items, each with its greatest weight."""
 
     item_ids: list[int]
+    hashes: list[np.ndarray]  # of each item's words
     runs: list[np.ndarray]  # hashes of each item's runs of words
     question_words: list[int]
     words: list[int]
@@ -81,6 +85,7 @@ class ItemIndex:
         firsts = [np.flatnonzero(np.diff(x // BLOCK_ITEMS, prepend=-1)) for x in items]
         return cls(
             item_ids=[x for x, _ in rows],
+            hashes=hashes,
             runs=[gram_hashes(h, min(RUN_WORDS, len(h))) for h in hashes],
             question_words=[len(q) for q, _ in parts],
             words=[len(h) for h in hashes],
@@ -146,6 +151,20 @@ class ItemIndex:
         question, answer = covered[: self.question_words[item]], covered[self.question_words[item] :]
         return float(question.mean()) if len(question) else 1.0, float(answer.mean()) if len(answer) else 1.0
 
+    def answer_in_place(self, item: int, hashes: np.ndarray, runs: np.ndarray) -> float:
+        """Share of the answer's words where it belongs, behind the question's runs in a document.
+
+        One changed word breaks all runs of a short answer, but not this.
+        """
+        begin, end = self.question_words[item], self.words[item]
+        own = self.runs[item][: max(0, begin - RUN_WORDS + 1)]
+        order = np.argsort(own, kind="stable")
+        places = np.flatnonzero(np.isin(runs, own))
+        starts = np.unique(places - order[np.searchsorted(own, runs[places], sorter=order)])
+        answer = self.hashes[item][begin:end]
+        near = (hashes[max(0, k + begin - MOVED_WORDS) : max(0, k + end + MOVED_WORDS)] for k in starts.tolist())
+        return max((float(np.isin(answer, x).mean()) for x in near), default=0.0)
+
     def leaks(self, text: bytes, least_score: float, least_overlap: float) -> Iterator[tuple[int, float, float, float]]:
         """The items that ``text`` contains, with score and overlaps."""
         hashes = word_hashes(plain_words(text))
@@ -166,6 +185,8 @@ class ItemIndex:
             if size not in runs:
                 runs[size] = gram_hashes(hashes, size)
             question, answer = self.overlap(item, runs[size])
+            if question >= least_overlap > answer:
+                answer = max(answer, self.answer_in_place(item, hashes, runs[size]))
             if question >= least_overlap and answer >= least_overlap:
                 yield self.item_ids[item], score, question, answer
 
