@@ -10,15 +10,16 @@ import numpy as np
 from tokenizers import Tokenizer
 
 VOCABULARY = "byte_bpe_50k.json"
-#: Encoded words that a worker remembers; the memory is emptied when full.
+#: Encoded words that a worker remembers; when there are more, only those of the current texts stay.
 REMEMBERED_WORDS = 400_000
 #: Characters that are split into words at once; bounds a worker's memory.
 BATCH_CHARS = 1_000_000
 #: New words that are encoded as one string.
 JOINED_WORDS = 500
-#: A cut in front of a blank that follows ink never divides what the vocabulary's
-#: split pattern keeps together.  Other white space can join such blanks.
-_CHUNK = re.compile(r"[ \n]*[^ \n]+|[ \n]+")
+#: A cut in front of a blank that follows ink, or of an ASCII sign that follows a letter
+#: or digit, never divides what the vocabulary's split pattern keeps together.  Other
+#: white space can join such blanks.
+_CHUNK = re.compile(r"[ \n]*[A-Za-z0-9\xc0-\xd6\xd8-\xf6\xf8-\u024f]++(?![^\x00-\x7f])|[ \n]*[^ \n]+|[ \n]+")
 _OTHER_SPACE = re.compile(r"[\t\v\f\r\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
 
 
@@ -78,9 +79,10 @@ class WordEncoder:
 
     def _encode_run(self, whole: list[str]) -> list[bytes]:
         chunks = [None if _OTHER_SPACE.search(x) or any(t in x for t in self.added_tokens) else _CHUNK.findall(x) for x in whole]
+        wanted = set().union(*(x for x in chunks if x))
         if len(self.words) > REMEMBERED_WORDS:
-            self.words.clear()
-        self._learn(set().union(*(x for x in chunks if x)).difference(self.words))
+            self.words = {x: self.words[x] for x in wanted.intersection(self.words)}
+        self._learn(wanted.difference(self.words))
         find = self.words.__getitem__
         return [self._encode_each([text])[0].tobytes() if x is None else b"".join(map(find, x)) for text, x in zip(whole, chunks, strict=True)]
 
