@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from headline_analytics.functions.labels import index_to_name, name_to_index
 from headline_analytics.functions.text import decode_json_string, tokens
 from headline_analytics.operators.scoring import WeightScorer
 from headline_analytics.plans.serving import sentiment_balance
@@ -39,7 +40,8 @@ def named_headlines(headlines: DataFrame, names: tuple[str, ...], text_col: str
 
     cut = headlines.withColumn("_tokens", tokens(text_col))
     held = cut.withColumn("_sequence", F.explode(F.array_distinct(F.concat(*map(runs, lengths)))))
-    return held.join(sequences, "_sequence").drop("_tokens", "_sequence")
+    # The names come from the driver, so every task can hold them; headlines stay where they are.
+    return held.join(F.broadcast(sequences), "_sequence").drop("_tokens", "_sequence")
 
 
 def watchlist_sentiment(messages: DataFrame, weights: DataFrame, names: tuple[str, ...] = NAMES, model: str = "lexicon_v1") -> DataFrame:
@@ -50,6 +52,8 @@ def watchlist_sentiment(messages: DataFrame, weights: DataFrame, names: tuple[st
     """
     record = ["topic", "msg_partition", "msg_offset"]
     decoded = messages.select(*record, "produced_at", decode_json_string(F.col("msg_value").cast("string")).alias("news_text"))
-    named = named_headlines(decoded, names).dropDuplicates(["name", *record])
-    week = F.to_date(F.date_trunc("week", "produced_at")).alias("week")
-    return sentiment_balance(WeightScorer(weights, model).score(named), ["name", week], "n")
+    week = F.to_date(F.date_trunc("week", "produced_at"))
+    scored = WeightScorer(weights, model).score(named_headlines(decoded, names))
+    # Copies agree in all columns.  Only numbers go with a record's key, not its text.
+    once = scored.groupBy("name", *record).agg(F.min(week).alias("week"), F.min(name_to_index("prediction_result")).alias("label"))
+    return sentiment_balance(once.withColumn("prediction_result", index_to_name("label")), ["name", "week"], "n")

@@ -75,3 +75,11 @@ def test_feed_trend(spark, data_root):
     later = responses.withColumn("fetched_at", F.col("fetched_at") + F.expr("INTERVAL 3 DAYS")).withColumn("response_id", -F.col("response_id"))
     assert rounded(ingest.feed_sentiment_trend(responses.union(later), registry, scorer)) == expected
     assert ingest.feed_sentiment_trend(responses.limit(0), registry, scorer).count() == 0
+
+
+def test_headlines_are_not_shuffled_to_find_names(spark):
+    headlines = spark.createDataFrame([("Mérane wins",), ("Nothing here",)], "news_text string")
+    found = watchlist.named_headlines(headlines, ("Mérane", "Kølby"))
+    assert [tuple(r) for r in found.collect()] == [("Mérane wins", "Mérane")]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan and "Exchange hashpartitioning" not in plan
