@@ -7,7 +7,9 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from headline_analytics.operators.features import vectors_of_blocks, word_means
 from headline_analytics.operators.paragraphs import paragraph_vectors
 from headline_analytics.operators.word_vectors import near_words, train_word_vectors
 from headline_analytics.plans import jobs
@@ -76,3 +78,18 @@ def test_every_document_gets_one_vector(spark, data_root):
     rows = jobs.paragraph_vectors(spark, data_dir).collect()
     assert sorted(r["doc_id"] for r in rows) == sorted(docs)
     assert all(len(r["vector"]) == 100 and all(np.isfinite(r["vector"])) for r in rows)
+
+
+def test_word_means_send_few_vectors(spark):
+    """The mean of known words, with repeats, while a vector is shuffled for a block and not for each word."""
+    docs = [(1, "a", ["x", "y", "x", "none"]), (2, "b", []), (3, "c", None), (4, "a", ["none"]), (5, "b", ["y"])]
+    table = spark.createDataFrame([("x", [1.0, 0.0]), ("y", [0.0, 3.0]), ("unused", [9.0, 9.0])], "token string, vector array<float>")
+    documents = spark.createDataFrame(docs, "doc_id long, label string, words array<string>")
+    found = word_means(documents, table, 2)
+    got = {r["doc_id"]: (r["label"], r["vector"], r["n_known"]) for r in found.collect()}
+    none = [0.0, 0.0]
+    assert got == {1: ("a", [pytest.approx(2 / 3), 1.0], 3), 2: ("b", none, 0), 3: ("c", none, 0), 4: ("a", none, 0), 5: ("b", [0.0, 3.0], 1)}
+    assert {tuple(r["vector"]) for r in word_means(documents, table.limit(0), 2).collect()} == {(0.0, 0.0)}
+    many = documents.where("doc_id = 1").crossJoin(spark.range(2_000)).select("id", "label", "words").withColumnRenamed("id", "doc_id")
+    used = vectors_of_blocks(many.withColumn("_block", F.lit(0)), table)
+    assert sorted(r["token"] for r in used.collect()) == ["x", "y"]
