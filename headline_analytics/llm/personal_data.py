@@ -57,8 +57,6 @@ _NATIONAL = (
 _PHONE_BEFORE = r"(?i)(?<!\p{L})(?:t[eé]l|t[eé]l[eé]phone|telefon|tel[eé]fono|phone|mobile?|cell|fax|call)[.: ]{1,3}$"
 CONTEXT_CHARS = 32
 FEATURES = ["length", "digits", "upper", "lower", "marks", "groups", "distinct", "word_before"]
-#: Proposals used for training, those with the least hashes.
-TRAINING_SPANS = 20_000
 LEAST_PRECISION = 0.98
 
 
@@ -174,17 +172,17 @@ def span_features(found: DataFrame) -> DataFrame:
 def train_span_model(features: DataFrame) -> tuple[GBTClassificationModel, float] | None:
     """Boosted trees and the least score at which 98 % of a kept-apart fifth are personal.
 
+    All proposals count.  Those with equal features and label are one row, weighted by their number.
     ``None`` if the proposals do not hold both personal and other spans.
     """
-    order = F.xxhash64("row", "start", "kind")
-    sample = materialize(features.withColumn("order", order).orderBy("order").limit(TRAINING_SPANS), "span-sample")
-    apart = F.pmod("order", F.lit(5)) == 0
-    if sample.where(~apart).select("label").distinct().count() < 2:
+    apart = (F.pmod(F.xxhash64("row", "start", "kind"), F.lit(5)) == 0).alias("apart")
+    kinds = materialize(features.groupBy(apart, "label", *FEATURES).agg(F.count("*").cast("double").alias("n")), "span-kinds")
+    if kinds.where("NOT apart").select("label").distinct().count() < 2:
         return None
-    inputs = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(sample)
-    model = GBTClassifier(maxIter=15, maxDepth=4, stepSize=0.3, seed=1).fit(inputs.where(~apart))
-    scored = model.transform(inputs.where(apart)).select(F.floor(_score() * 100).alias("percent"), "label")
-    bins = scored.groupBy("percent").agg(F.count("*").alias("n"), F.sum("label").alias("right")).orderBy(F.desc("percent")).collect()
+    inputs = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(kinds)
+    model = GBTClassifier(maxIter=15, maxDepth=4, stepSize=0.3, seed=1, weightCol="n").fit(inputs.where("NOT apart"))
+    scored = model.transform(inputs.where("apart")).select(F.floor(_score() * 100).alias("percent"), "label", "n")
+    bins = scored.groupBy("percent").agg(F.sum("n").alias("n"), F.sum(F.col("label") * F.col("n")).alias("right")).orderBy(F.desc("percent")).collect()
     n, right, least = 0, 0.0, 1.0
     for row in bins:
         n, right = n + row["n"], right + row["right"]
