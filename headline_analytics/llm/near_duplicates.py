@@ -6,11 +6,13 @@
 2. Signatures are cut into 32 bands of 5 slots.  Nodes that share a band are
    compared; a pair at the threshold is missed with a chance of about 0.0002.
 3. In each band group every member is compared with one hub, the member with most
-   company in all groups.  Where a group still spans several components, those
-   outside its largest component are compared with the other components' members.
-   That covers every pair that is not connected already.  Shingles that no other
-   compared member has bound the overlap from above, and one bit of each slot tells
-   most unlike members apart, both within the join, so large groups do not expand.
+   company in all groups.  Members of groups that still span several components are
+   grouped anew, by their rarest shingles: similar sets must share one of them, while
+   texts that merely have a common passage do not meet.  There, those outside a group's
+   largest component are compared with the other components' members.  That covers
+   every pair that is not connected already.  What follows a shared shingle bounds the
+   overlap from above, and one bit of each slot tells most unlike members apart, both
+   within the join.
 4. A comparison counts the two full shingle sets.  The links are grouped by
    union-find (see ``components``).
 """
@@ -201,20 +203,37 @@ def _verified_links(members: DataFrame, company: DataFrame, sets: DataFrame) ->
 
     labelled = alone.drop("component").join(connected_components(found), "node", "left")
     labelled = materialize(labelled.withColumn("component", F.coalesce("component", "node")), "labelled")
-    parts = labelled.groupBy("band", "component").agg(F.count("*").alias("size"))
+    apart = _in_several_components(labelled).select("node", "n", "bits", "component").dropDuplicates(["node"])
+    by_shingle = materialize(_by_rare_shingle(apart, sets), "rare-shingles")
+    split = materialize(_in_several_components(by_shingle), "split-groups")
+    return found.union(_compared(split, split.where("component <> largest"), sets))
+
+
+def _in_several_components(members: DataFrame) -> DataFrame:
+    """Members of the groups that still span several components, with their group's ``largest``."""
+    parts = members.groupBy("band", "component").agg(F.count("*").alias("size"))
     largest = parts.groupBy("band").agg(F.max(F.struct("size", "component"))["component"].alias("largest"), F.count("*").alias("parts"))
-    split = materialize(labelled.join(largest.where("parts > 1"), "band"), "split-groups")
+    return members.join(largest.where("parts > 1"), "band")
 
-    compared = sets.join(split.select("node").distinct(), "node").mapInArrow(_elements, "node long, shingle long")
-    unique = compared.groupBy("shingle").agg(F.count("*").alias("owners"), F.min("node").alias("node")).where("owners = 1")
-    unique = unique.groupBy("node").agg(F.count("*").alias("own"))
-    split = split.join(unique, "node", "left").withColumn("common", F.col("n") - F.coalesce("own", F.lit(0)))
-    split = materialize(split, "bounded-groups")
-    return found.union(_compared(split, split.where("component <> largest"), sets))
+
+def _by_rare_shingle(nodes: DataFrame, sets: DataFrame) -> DataFrame:
+    """Group nodes anew, by each of their rarest shingles, which takes the place of ``band``.
+
+    Shingles are ordered by how many of the nodes have them.  The first one that two
+    sets share has everything else they share behind it, so ``common`` counts what
+    follows, without shingles that no other node has.  A set's later shingles leave too
+    few for the threshold and get no row.
+    """
+    compared = sets.join(nodes.select("node"), "node").mapInArrow(_elements, "node long, shingle long")
+    owners = compared.groupBy("shingle").agg(F.count("*").alias("owners")).where("owners > 1")
+    shared = compared.join(owners, "shingle").groupBy("node").agg(F.sort_array(F.collect_list(F.struct("owners", "shingle"))).alias("shared"))
+    rows = nodes.join(shared, "node").select("*", F.posexplode("shared").alias("at", "rare"))
+    rows = rows.withColumn("common", F.size("shared") - F.col("at")).where(100 * F.col("common") >= SIMILARITY_PERCENT * F.col("n"))
+    return rows.select(F.col("rare.shingle").alias("band"), "node", "n", "common", "bits", "component")
 
 
 def _compared(members: DataFrame, others: DataFrame, sets: DataFrame) -> DataFrame:
-    """Links between members and others of the same band but different components.
+    """Links between members and others of the same group but different components.
 
     ``common`` is the most shingles that a node can share with any other.
     """

@@ -219,3 +219,22 @@ def test_line_removal_keeps_clashing_columns(spark):
     rows = [(1, "a line that comes twice here", 7, "x"), (2, "a line that comes twice here\nanother one", 8, "y")]
     out = repeated_lines.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string, _id long, _key string"))
     assert sorted((r["doc_id"], r["text"], r["_id"], r["_key"]) for r in out.collect()) == [(1, rows[0][1], 7, "x"), (2, "another one", 8, "y")]
+
+
+def test_texts_with_a_common_passage_are_not_all_compared(spark, monkeypatch):
+    # Made up for the test: each text has 60 shared words and 25 of its own; the last repeats the first but for a word.
+    passage = " ".join(f"common{k}" for k in range(60))
+    texts = [f"{passage} " + " ".join(f"own{d}x{k}" for k in range(25)) for d in range(60)]
+    texts.append(texts[0] + " end")
+    compared = []
+
+    def materialize(df, name, write=near_duplicates.materialize):
+        table = write(df, name)
+        if name == "split-groups":
+            compared.append(table.count())
+        return table
+
+    monkeypatch.setattr(near_duplicates, "materialize", materialize)
+    rows = near_duplicates.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in rows} == {d: d % 60 for d in range(61)}
+    assert compared == [0]
