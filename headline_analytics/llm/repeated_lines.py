@@ -10,8 +10,9 @@ are verified on their whole word sets.
 
 Equal word sets are joined once, whatever their number.  Every line is first
 compared with the earliest line that has its word, which settles most of a large
-family of similar lines; only lines that match nothing so far meet the others.  All
-steps are built-in functions.
+family of similar lines; only lines that match nothing so far meet the others.  There,
+each line is kept once if any other matches it, so a family of similar lines never
+becomes a table of its pairs.  All steps are built-in functions.
 """
 
 from __future__ import annotations
@@ -95,12 +96,12 @@ def _by_word(firsts: DataFrame) -> DataFrame:
     return firsts.select("place", "n", "low", "high", F.posexplode("rarest").alias("at", "word"))
 
 
-def _possible(one: str, other: str) -> Column:
-    """The length, positional and bitmap filters for a word that two lines share."""
+def _possible(one: str, other: str, first: bool = False) -> Column:
+    """The length, positional and bitmap filters for a word that two lines share, or for the ``first`` one they share."""
     n, at, other_n, other_at = (F.col(f"{line}.{x}") for line in (one, other) for x in ("n", "at"))
     needed = F.ceil((n + other_n) * (SIMILARITY / (1 + SIMILARITY)) - 1e-9)
     similar_length = F.least(n, other_n) >= SIMILARITY * F.greatest(n, other_n) - 1e-9
-    enough_after = F.least(at, other_at) + F.least(n - at, other_n - other_at) >= needed
+    enough_after = (F.lit(0) if first else F.least(at, other_at)) + F.least(n - at, other_n - other_at) >= needed
     different = sum(F.bit_count(F.col(f"{one}.{half}").bitwiseXOR(F.col(f"{other}.{half}"))) for half in ("low", "high"))
     return similar_length & enough_after & (different <= n + other_n - 2 * needed)
 
@@ -114,31 +115,50 @@ def _pairs_with_heads(firsts: DataFrame) -> DataFrame:
     return pairs.where("line.place > head.place").where(_possible("line", "head")).selectExpr("line.place AS place", "head.place AS other")
 
 
-def _pairs_of_unmatched(firsts: DataFrame, matched: DataFrame) -> DataFrame:
-    """Possible pairs of a line that is not in ``matched`` and any earlier line.
+def _later_matches(firsts: DataFrame, matched: DataFrame, texts: DataFrame) -> DataFrame:
+    """The lines ``place`` that are not in ``matched`` but match any earlier line.
+
+    Lines that may match are found first, then the earlier lines that they may match;
+    both come once for each of their words, however many partners they have.  Only
+    these get their whole word sets, which the last join compares.
 
     Matched lines have their place inverted, so they only serve as earlier lines.  Both
-    sides of the join then are the same rows, which are shuffled once.
+    sides of the first join then are the same rows, which are shuffled once.
     """
     marked = firsts.join(matched.withColumn("near", F.lit(True)), "place", "left")
-    by_word = _by_word(marked.withColumn("place", F.when(F.col("near"), F.bitwise_not("place")).otherwise(F.col("place"))))
-    pairs = by_word.alias("line").join(by_word.alias("earlier"), "word").where("line.place IS NOT NULL AND earlier.place IS NOT NULL")
-    earlier = F.greatest(F.col("earlier.place"), F.bitwise_not("earlier.place"))
-    return pairs.where((F.col("line.place") > earlier) & _possible("line", "earlier")).select(F.col("line.place").alias("place"), earlier.alias("other"))
+    by_word = _by_word(marked.withColumn("place", F.when(F.col("near"), F.bitwise_not("place")).otherwise(F.col("place")))).where("place IS NOT NULL")
+    meet = (F.col("line.word") == F.col("earlier.word")) & (F.col("line.place") > F.greatest("earlier.place", F.bitwise_not("earlier.place")))
+    meet &= _possible("line", "earlier", first=True)
+    later = materialize(by_word.alias("line").join(by_word.alias("earlier"), meet, "left_semi"), "later-lines")
+    earlier = materialize(by_word.alias("earlier").join(later.alias("line"), meet, "left_semi"), "earlier-lines")
+
+    own_place = F.greatest("place", F.bitwise_not("place")).alias("place")
+    sets = _word_sets(later.select("place").union(earlier.select(own_place)).distinct(), firsts, texts)
+    line = later.join(sets, "place").alias("line")
+    other = earlier.withColumn("place", own_place).join(sets, "place").alias("earlier")
+    return materialize(line.join(other, meet & _similar("line.words", "earlier.words"), "left_semi").select("place").distinct(), "matching-lines")
+
+
+def _word_sets(places: DataFrame, firsts: DataFrame, texts: DataFrame) -> DataFrame:
+    """The whole sets of ``words`` of the lines ``place``."""
+    wanted = firsts.join(places, "place").select("origin.*", "place").groupBy("doc_id", "text_key")
+    wanted = wanted.agg(F.collect_set(F.struct("line_no", "place")).alias("wanted"))
+    found = texts.alias("t").join(wanted.alias("w"), F.expr(SAME_TEXT)).select(F.split("text", "\n").alias("lines"), F.inline("wanted"))
+    sets = found.select("place", words(F.col("lines")[F.col("line_no")]).alias("words")).dropDuplicates(["place"])
+    return materialize(sets, "line-words")
+
+
+def _similar(a: str, b: str) -> Column:
+    shared = F.size(F.array_intersect(a, b))
+    return shared >= SIMILARITY * (F.size(a) + F.size(b) - shared) - 1e-9
 
 
 def _matching(pairs: DataFrame, firsts: DataFrame, texts: DataFrame) -> DataFrame:
     """The lines ``place`` of the pairs ``place, other`` whose whole word sets are similar enough."""
     pairs = materialize(pairs.select("place", "other").distinct(), "line-pairs")
-    ends = pairs.select(F.explode(F.array("place", "other")).alias("place")).distinct()
-    wanted = firsts.join(ends, "place").select("origin.*", "place").groupBy("doc_id", "text_key")
-    wanted = wanted.agg(F.collect_set(F.struct("line_no", "place")).alias("wanted"))
-    found = texts.alias("t").join(wanted.alias("w"), F.expr(SAME_TEXT)).select(F.split("text", "\n").alias("lines"), F.inline("wanted"))
-    sets = found.select("place", words(F.col("lines")[F.col("line_no")]).alias("words")).dropDuplicates(["place"])
-    sets = materialize(sets, "line-words")
+    sets = _word_sets(pairs.select(F.explode(F.array("place", "other")).alias("place")).distinct(), firsts, texts)
     both = pairs.join(sets.toDF("place", "a"), "place").join(sets.toDF("other", "b"), "other")
-    shared = F.size(F.array_intersect("a", "b"))
-    return materialize(both.where(shared >= SIMILARITY * (F.size("a") + F.size("b") - shared) - 1e-9).select("place").distinct(), "matching-lines")
+    return materialize(both.where(_similar("a", "b")).select("place").distinct(), "matching-lines")
 
 
 def keyed_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -165,7 +185,7 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     firsts = materialize(firsts.withColumn("place", F.monotonically_increasing_id()), "first-lines")
 
     matched = _matching(_pairs_with_heads(firsts), firsts, texts)
-    matched = matched.union(_matching(_pairs_of_unmatched(firsts, matched), firsts, texts))
+    matched = matched.union(_later_matches(firsts, matched, texts))
 
     first = firsts.join(matched.withColumn("near", F.lit(True)), "place", "left").select("line_key", F.col("origin").alias("first"), "near")
     judged = lines.join(first, "line_key").where("near OR origin <> first").select("origin.*").distinct()

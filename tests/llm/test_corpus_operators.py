@@ -238,3 +238,28 @@ def test_texts_with_a_common_passage_are_not_all_compared(spark, monkeypatch):
     rows = near_duplicates.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
     assert {r.doc_id: r.component_id for r in rows} == {d: d % 60 for d in range(61)}
     assert compared == [0]
+
+
+def test_families_of_similar_lines_are_not_stored_as_pairs(spark, monkeypatch):
+    # Made up for the test: lines that share 56 of 60 words, so that nearly all just miss the threshold.
+    draw = random.Random(3)
+    lines = []
+    for k in range(600):
+        line = [f"common{j}" for j in range(60)]
+        for j in draw.sample(range(60), 4):
+            line[j] = f"own{k}x{j}"
+        lines.append(line)
+    rows = []
+
+    def materialize(df, name, write=repeated_lines.materialize):
+        table = write(df, name)
+        rows.append(table.count())
+        return table
+
+    monkeypatch.setattr(repeated_lines, "materialize", materialize)
+    docs = spark.createDataFrame([(k, " ".join(x)) for k, x in enumerate(lines)], "doc_id long, text string")
+    found = {r["doc_id"] for r in repeated_lines.repeated_lines(docs).collect()}
+    sets = [set(x) for x in lines]
+    assert found == {k for k, x in enumerate(sets) if any(len(x & y) >= 0.8 * len(x | y) for y in sets[:k])}
+    # A line has 13 rarest words.
+    assert max(rows) <= 13 * len(lines)
