@@ -17,6 +17,8 @@ becomes a table of its pairs.  All steps are built-in functions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,8 +28,8 @@ from headline_analytics.session import load_table, spread
 SIMILARITY = 0.8
 #: Thai, Lao, Burmese, Khmer, kana and Han characters, which follow each other without spaces.
 UNSPACED = r"\x{e00}-\x{eff}\x{1000}-\x{109f}\x{1780}-\x{17ff}\x{3005}\x{3040}-\x{30ff}\x{31f0}-\x{31ff}\x{3400}-\x{4dbf}\x{4e00}-\x{9fff}\x{f900}-\x{faff}\x{20000}-\x{3ffff}"
-#: What cutting at ASCII white space would get wrong.
-_NOT_PLAIN = rf"[{UNSPACED}\x{{85}}\x{{a0}}\x{{1680}}\x{{2000}}-\x{{200a}}\x{{2028}}\x{{2029}}\x{{202f}}\x{{205f}}\x{{3000}}]"
+#: What cutting at ASCII white space would get wrong.  The first range lets ASCII characters pass at once.
+_NOT_PLAIN = rf"[\x{{85}}-\x{{10ffff}}&&[{UNSPACED}\x{{85}}\x{{a0}}\x{{1680}}\x{{2000}}-\x{{200a}}\x{{2028}}\x{{2029}}\x{{202f}}\x{{205f}}\x{{3000}}]]"
 #: Its group is a word, or an unspaced character with the next one.
 _WORD = rf"(?U)(?=([{UNSPACED}]{{1,2}}|[^\s{UNSPACED}]+))(?:[{UNSPACED}]|[^\s{UNSPACED}]+)"
 #: Word counts are kept by hash in so many places, enough to tell common words from rare ones.
@@ -35,34 +37,39 @@ RARITY_PLACES = 65536
 SAME_TEXT = "t.text_key = w.text_key AND t.doc_id <=> w.doc_id"
 
 
-def _split(text: Column) -> Column:
-    """The lower-cased words of a text in order, perhaps with empty ones at its ends."""
-    not_plain = (F.octet_length(text) > F.length(text)) & text.rlike(_NOT_PLAIN)
-    return F.when(not_plain, F.regexp_extract_all(F.lower(text), F.lit(_WORD), F.lit(1))).otherwise(F.split(F.lower(text), r"\s+"))
+def _split(line: Column) -> Column:
+    """The lower-cased words of a line in order, perhaps with empty ones among them.
+
+    Most lines have no white space but blanks, and cutting at one fixed character is much faster than at a pattern.
+    """
+    not_plain = (F.octet_length(line) > F.length(line)) & line.rlike(_NOT_PLAIN)
+    other_space = F.contains(line, F.lit("\t")) | F.contains(line, F.lit("\r")) | F.contains(line, F.lit("\v")) | F.contains(line, F.lit("\f"))
+    lower = F.lower(line)
+    split = F.when(not_plain, F.regexp_extract_all(lower, F.lit(_WORD), F.lit(1)))
+    return split.when(other_space, F.split(lower, r"\s+")).otherwise(F.split(lower, " "))
 
 
 def words(line: Column) -> Column:
     return F.array_remove(F.array_distinct(_split(line)), "")
 
 
-def _place(word: Column) -> Column:
-    return F.pmod(F.xxhash64(word), F.lit(RARITY_PLACES)).cast("int")
+def _place(word_hash: Column) -> Column:
+    return word_hash.bitwiseAND(F.lit(RARITY_PLACES - 1)).cast("int")
 
 
 def word_ranks(texts: DataFrame) -> Column:
-    """For each place of a word's hash, the magnitude of its count over the whole corpus."""
-    each = texts.select(F.explode(_split(F.col("text"))).alias("word"))
-    counts = {r["place"]: r["n"] for r in each.groupBy(_place(F.col("word")).alias("place")).agg(F.count("*").alias("n")).collect()}
-    ranks = " ".join(str(counts.get(k, 0).bit_length()) for k in range(RARITY_PLACES))
-    return F.split(F.lit(ranks), " ").cast("array<int>")
+    """For each place of a word's hash, the magnitude of its count over the whole corpus, in the top bits."""
+    each = texts.select(F.explode(F.split("text", "\n")).alias("line")).select(F.explode(_split(F.col("line"))).alias("word"))
+    counts = {r["place"]: r["n"] for r in each.groupBy(_place(F.xxhash64("word")).alias("place")).agg(F.count("*").alias("n")).collect()}
+    ranks = " ".join(str(counts.get(k, 0).bit_length() << 57) for k in range(RARITY_PLACES))
+    return F.split(F.lit(ranks), " ").cast("array<long>")
 
 
-def _marks(half: int) -> Column:
-    """Half of a map of 128 bits, of which each word flips one.  Two lines differ in at least as many words as bits."""
+def _marks(bit: Callable[[Column], Column]) -> Column:
+    """A map of 64 bits, in which each word flips the one at its place if its ``bit`` is 1."""
 
     def flip(marks: Column, word: Column) -> Column:
-        place = word.bitwiseAND(F.lit(127)).cast("int") - 64 * half
-        return F.when(place.between(0, 63), marks.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), place))).otherwise(marks)
+        return marks.bitwiseXOR(F.call_function("shiftleft", bit(word), word.bitwiseAND(F.lit(63)).cast("int")))
 
     return F.aggregate("ordered", F.lit(0).cast("long"), flip)
 
@@ -71,24 +78,26 @@ def _lines(texts: DataFrame) -> DataFrame:
     """A row for each line that is not blank, with the hash of its word set and its rarest words."""
     ranks = word_ranks(texts)
 
-    def by_rarity(word: Column) -> Column:
+    def by_rarity(word_hash: Column) -> Column:
         # A rank takes 6 bits; the hash keeps the others, since a line can be a single word.
-        name = F.shiftrightunsigned(F.xxhash64(word), 7)
-        return F.shiftleft(F.element_at(ranks, _place(word) + 1).cast("long"), 57) + name
+        return F.get(ranks, _place(word_hash)) + F.shiftrightunsigned(word_hash, 7)
 
     lines = texts.select("doc_id", "text_key", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     # A generator computes the ordered words once for all that follows.
-    ordered = F.sort_array(F.transform(words(F.col("line")), by_rarity))
+    hashes = F.array_remove(F.array_distinct(F.transform(_split(F.col("line")), lambda word: F.xxhash64(word))), F.xxhash64(F.lit("")))
+    ordered = F.sort_array(F.transform(hashes, by_rarity))
     lines = lines.select("doc_id", "text_key", "line_no", F.explode(F.array(ordered)).alias("ordered"))
     n = F.size("ordered")
-    return lines.where(n > 0).select(
+    # Two maps of 64 bits make one of 128.  Two lines differ in at least as many words as bits.
+    lines = lines.where(n > 0).select(
         F.struct("doc_id", "line_no", "text_key").alias("origin"),
         F.xxhash64("ordered").alias("line_key"),
         n.alias("n"),
-        _marks(0).alias("low"),
-        _marks(1).alias("high"),
+        _marks(lambda word: F.lit(1).cast("long")).alias("both"),
+        _marks(lambda word: F.shiftright(word, 6).bitwiseAND(F.lit(1))).alias("high"),
         F.slice("ordered", 1, F.floor(n * (1 - SIMILARITY) + 1e-9).cast("int") + 1).alias("rarest"),
     )
+    return lines.select("origin", "line_key", "n", F.col("both").bitwiseXOR(F.col("high")).alias("low"), "high", "rarest")
 
 
 def _by_word(firsts: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ import pytest
 from headline_analytics.llm import benchmark_leaks, licenses, near_duplicates, neighbours, packing, personal_data, quality
 from headline_analytics.llm import repeated_lines, repeated_passages, token_files
 from headline_analytics.llm.tokens import encoder, vocabulary_path
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 SCHEMA = "doc_id long, text string, source string, node long, start long"
@@ -113,6 +114,17 @@ def test_repeated_short_and_unspaced_lines(spark):
     assert {r["doc_id"]: r["repeated"] for r in found.collect()} == {2: [0, 1, 4, 5, 7], 3: [0]}
 
 
+def test_lines_are_cut_at_every_white_space(spark):
+    # Lines made up for this test: the same words with other white space between them.
+    spaces = [" ", "  ", "\t", "\r", "\v", "\f", " \t ", "\u00a0", "\u0085", "\u2003", "\u3000"]
+    lines = [f"{a}Één{a}TWO{a}three{a}two{a}" for a in spaces] + [f"{a}One{a}TWO{a}three{a}two{a}" for a in spaces]
+    table = spark.createDataFrame([(k, x) for k, x in enumerate(lines)], "doc_id long, text string")
+    cut = [sorted(r[0]) for r in table.orderBy("doc_id").select(repeated_lines.words(F.col("text"))).collect()]
+    assert cut == [sorted(["één", "two", "three"])] * len(spaces) + [["one", "three", "two"]] * len(spaces)
+    found = {r["doc_id"] for r in repeated_lines.repeated_lines(table).collect()}
+    assert found == set(range(2 * len(spaces))) - {0, len(spaces)}
+
+
 def test_token_files_and_packing(docs, nothing, tmp_path):
     words = Tokenizer.from_file(vocabulary_path())
     ids = {i: words.encode(t or "", add_special_tokens=False).ids for i, t in _texts()}
