stream_sentiment_counts: keep the scoring stage short enough for the JVM to compile

Symptom: Scoring headlines took far more CPU than reading, decoding and cutting them into words together.
Evidence: The stage's generated code had a method of 8,161 bytes (8,695 in a batch query). The JVM only interprets methods over 8,000 bytes. Most of it was the softmax, which repeated the largest score's expression for every class.
Fix: The softmax takes the largest score with array_max, so the longest method has 3,529 bytes (4,066). Probabilities and labels stay the same.
Effect: at 1 GB of input CPU 1216 -> 793 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.50 GB, longest task 86 -> 53 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 5501 -> 3205 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 2.98 -> 2.98 GB, longest task 147 -> 87 s, peak JVM execution memory of a task 101 -> 101 MB; with hot keys, at 1 GB of input CPU 1181 -> 784 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.50 GB, longest task 91 -> 50 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -45,16 +45,16 @@ def softmax(scores: Column | str, size: int | None = None) -> Column:
     ``[1000, 0, 1001]`` stay finite.  A null array gives null.  When every
     array is known to hold ``size`` scores, the softmax is built from plain
     element expressions, which compile into the generated code of the stage
-    instead of running as interpreted lambdas.
+    instead of running as interpreted lambdas.  They are repeated for every
+    class, so they are kept short: the JVM never compiles a method of more
+    than 8,000 bytes, and a stage with one runs several times slower.
     """
     s = _col(scores)
+    top = F.array_max(s)
     if size is not None:
-        elems = [F.element_at(s, i + 1) for i in range(size)]
-        top = F.greatest(*elems) if size > 1 else elems[0]
-        exps = [F.exp(e - top) for e in elems]
+        exps = [F.exp(F.element_at(s, i + 1) - top) for i in range(size)]
         total = sum(exps[1:], exps[0])
         return F.when(s.isNotNull(), F.array(*[e / total for e in exps]))
-    top = F.array_max(s)
     exps = F.transform(s, lambda x: F.exp(x - top))
     total = F.aggregate(exps, F.lit(0.0).cast("double"), lambda acc, x: acc + x)
     return F.transform(exps, lambda x: x / total)

@@ -6,12 +6,16 @@ tables) must give the label a plain-Python scorer gives.
 
 from __future__ import annotations
 
+import contextlib
+import io
 import math
+import re
 
 import pytest
 import regex
 from pyspark.sql import functions as F
 
+from headline_analytics.functions.labels import softmax
 from headline_analytics.operators import scoring
 
 TOKEN = regex.compile(r"[\p{L}\p{N}_]+(?:[-./][\p{L}\p{N}_]+)*|[^\p{L}\p{N}_\p{Z}\t-\r]")
@@ -92,3 +96,21 @@ def test_decide_class_is_overflow_safe_and_breaks_ties_low(spark):
     sums = probs.groupBy("logit_id").agg(F.sum("probability").alias("s"), F.count("*").alias("n")).collect()
     assert {r["logit_id"] for r in sums} == {1, 2, 4, 5}
     assert all(r["n"] == 3 and r["s"] == pytest.approx(1.0) for r in sums)
+
+
+def test_scoring_fits_into_compiled_methods(spark):
+    weights = spark.createDataFrame(WEIGHTS, "model string, term string, class_index int, weight double")
+    texts = spark.range(3).selectExpr("id", "cast(id as string) as news_text")
+    plan = io.StringIO()
+    with contextlib.redirect_stdout(plan):
+        scoring.WeightScorer(weights, "m").score(texts).explain("codegen")
+    sizes = [int(x) for x in re.findall(r"maxMethodCodeSize:(\d+)", plan.getvalue())]
+    assert sizes and max(sizes) < 8_000  # the JVM interprets longer methods
+
+
+def test_softmax_of_a_known_size(spark):
+    rows = [([1.0, 0.0, 2.0],), ([1000.0, 0.0, 1001.0],), ([0.5, 0.5, 0.5],), ([math.nan, 0.0, 1.0],), ([None, 0.0, 1.0],), (None,)]
+    both = spark.createDataFrame(rows, "s array<double>").select(softmax("s", 3).alias("a"), softmax("s").alias("b"))
+    # Spark's own comparison takes NaN as equal to itself.
+    assert both.where(~F.col("a").eqNullSafe(F.col("b"))).count() == 0
+    assert both.where("a is null").count() == 1
