watchlist_sentiment: find watched names without building every token sequence of a headline

Symptom: Looking for watched names took more CPU than scoring the headlines that hold one.
Evidence: For each place in each headline the plan cut out and joined the token sequences of all name lengths in interpreted lambdas, about two texts a token, and looked each one up. Nearly none is a name.
Fix: Each name is looked up by the one of its tokens that the fewest names share, and only a name found so is compared with the headline's tokens in full. Each headline still comes once for each name it holds.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1135 -> 485 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.55 GB, longest task 94 -> 33 s, peak JVM execution memory of a task 84 -> 84 MB; at 6 GB of input CPU 5923 -> 2078 s, shuffle 0.21 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 3.30 -> 3.30 GB, longest task 155 -> 69 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 1104 -> 541 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.55 GB, longest task 86 -> 42 s, peak JVM execution memory of a task 84 -> 84 MB.

@@ -1,13 +1,15 @@
 """Sentiment of the news about watched companies and places.
 
 A name is found where its tokens stand side by side among a headline's tokens.  All names are
-searched for at once: a headline's token sequences of the names' lengths are looked up in the
-table of names, so the work doesn't grow with the number of names.
+searched for at once: each name is looked up by the one of its tokens that the fewest names share,
+and only the names found so are compared in full.  So the work hardly grows with the number of names.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections import Counter
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from headline_analytics.functions.labels import index_to_name, name_to_index
@@ -16,7 +18,7 @@ from headline_analytics.operators.scoring import WeightScorer
 from headline_analytics.plans.serving import sentiment_balance
 
 NAMES = ("Dorvane Group", "Mérane", "Kølby", "Årvik")
-#: Parts the tokens of a sequence; no token holds it.
+#: Stands around each token of a sequence; no token holds it.
 GAP = " "
 
 
@@ -27,21 +29,18 @@ def named_headlines(headlines: DataFrame, names: tuple[str, ...], text_col: str
     without tokens match nothing.  Null text holds no name.
     """
     spark = headlines.sparkSession
-    table = spark.createDataFrame([(n,) for n in dict.fromkeys(names)], "name string").withColumn("_name_tokens", tokens("name"))
-    lengths = sorted(r[0] for r in table.select(F.size("_name_tokens")).distinct().collect() if r[0] > 0)
-    sequences = table.select("name", F.array_join("_name_tokens", GAP).alias("_sequence")).where("_sequence <> ''")
-    if not lengths:
-        return headlines.withColumn("name", F.lit(None).cast("string")).where(F.lit(False))
-
-    def runs(length: int) -> Column:
-        starts = F.when(F.size("_tokens") >= length, F.sequence(F.lit(1), F.size("_tokens") - length + 1))
-        run = F.transform(starts, lambda i: F.array_join(F.slice("_tokens", i, length), GAP))
-        return F.coalesce(run, F.array().cast("array<string>"))
+    table = spark.createDataFrame([(n,) for n in dict.fromkeys(names)], "name string").withColumn("cut", tokens("name"))
+    known = table.where(F.size("cut") > 0).collect()
+    holders = Counter(t for r in known for t in set(r["cut"]))
+    rarest = [(r["name"], min(r["cut"], key=holders.get), GAP + GAP.join(r["cut"]) + GAP) for r in known]
+    lookup = spark.createDataFrame(rarest, "name string, _token string, _sequence string")
 
     cut = headlines.withColumn("_tokens", tokens(text_col))
-    held = cut.withColumn("_sequence", F.explode(F.array_distinct(F.concat(*map(runs, lengths)))))
+    held = cut.withColumn("_token", F.explode(F.array_distinct("_tokens")))
+    text = F.concat(F.lit(GAP), F.array_join("_tokens", GAP), F.lit(GAP))
     # The names come from the driver, so every task can hold them; headlines stay where they are.
-    return held.join(F.broadcast(sequences), "_sequence").drop("_tokens", "_sequence")
+    named = held.join(F.broadcast(lookup), "_token").where(F.contains(text, F.col("_sequence")))
+    return named.drop("_tokens", "_token", "_sequence")
 
 
 def watchlist_sentiment(messages: DataFrame, weights: DataFrame, names: tuple[str, ...] = NAMES, model: str = "lexicon_v1") -> DataFrame:

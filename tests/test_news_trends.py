@@ -83,3 +83,17 @@ def test_headlines_are_not_shuffled_to_find_names(spark):
     assert [tuple(r) for r in found.collect()] == [("Mérane wins", "Mérane")]
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan and "Exchange hashpartitioning" not in plan
+
+
+def test_names_are_compared_only_where_their_rarest_token_stands(spark):
+    # Headlines and names made up for this test.
+    texts = ["Kølby Bank and Kølby Bank", "Kølby, Bank", "Bank Kølby", "kølby  BANK's Kølby", "Kølby Banks", "", None]
+    headlines = spark.createDataFrame(list(enumerate([*texts, texts[0]])), "id long, news_text string")
+    found = watchlist.named_headlines(headlines, ("Kølby Bank", "KØLBY bank", "Kølby", "Bank Kølby Bank", " ", "Kølby Bank"))
+    assert found.columns == ["id", "news_text", "name"]
+    both = ["KØLBY bank", "Kølby Bank"]
+    expected = {0: [*both, "Kølby"], 1: ["Kølby"], 2: ["Kølby"], 3: [*both, "Kølby"], 4: ["Kølby"], 7: [*both, "Kølby"]}
+    assert sorted((r["id"], r["name"]) for r in found.collect()) == sorted((k, n) for k, v in expected.items() for n in v)
+    # No sequence of tokens is built for each place in a headline.
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "slice(" not in plan and "transform(" not in plan
