op3_nearest_neighbours: measure only the distances that a search or pruning step uses

Symptom: Building the shards' graphs took most of the query's CPU, nearly all of it in Python.
Evidence: In a profile of one shard of 4,000 vectors, 13.2 of 20.5 seconds went into distances. Searches also measured vertices that they had seen before, and pruning measured neighbours that it had already ruled out.
Fix: Distances are computed only for vertices not seen yet and neighbours still in question. The graph of that shard is the same, value for value.
Effect: at 0.6 GB of input CPU 651 -> 496 s, shuffle 0.17 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 50 -> 29 s, peak JVM execution memory of a task 38 -> 38 MB; at 6 GB of input CPU 7500 -> 4724 s, shuffle 1.43 -> 1.43 GB, spill 0.00 -> 0.00 GB, read 1.25 -> 1.25 GB, longest task 126 -> 67 s, peak JVM execution memory of a task 69 -> 69 MB; with hot keys, at 0.6 GB of input CPU 654 -> 447 s, shuffle 0.14 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 53 -> 31 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -39,6 +39,16 @@ def squared_distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.einsum("nmd,nmd->nm", gap, gap)
 
 
+def wanted_distances(origins: np.ndarray, vectors: np.ndarray, ends: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Squared distances from row i of ``origins`` to each vertex in row i of ``ends``, infinite where not ``wanted``."""
+    far = np.full(ends.shape, np.inf, np.float32)
+    row, column = np.nonzero(wanted)
+    gap = vectors.take(ends[row, column], axis=0)
+    gap -= origins.take(row, axis=0)
+    far[row, column] = np.einsum("nd,nd->n", gap, gap)
+    return far
+
+
 def beam_search(vectors: np.ndarray, graph: np.ndarray, queries: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
     """The nearest ``beam`` vertices that greedy searches find, with squared distances.
 
@@ -57,7 +67,7 @@ def beam_search(vectors: np.ndarray, graph: np.ndarray, queries: np.ndarray, bea
         fresh = ~seen[rows, new]
         fresh[:, 1:] &= new[:, 1:] != new[:, :-1]
         seen[rows, new] = True
-        distance = np.where(fresh, squared_distances(queries, vectors[np.minimum(new, n - 1)]), np.inf).astype(np.float32)
+        distance = wanted_distances(queries, vectors, new, fresh)
         pool = np.concatenate([far, distance], axis=1)
         best = np.argsort(pool, axis=1, kind="stable")[:, :beam]
         far = pool[rows, best]
@@ -77,10 +87,9 @@ def robust_prune(vectors: np.ndarray, owners: np.ndarray, pool: np.ndarray) -> n
     pool = np.sort(pool, axis=1)
     unfit = (pool < 0) | (pool == owners[:, None])
     unfit[:, 1:] |= pool[:, 1:] == pool[:, :-1]
-    near = np.where(unfit, np.inf, squared_distances(vectors[owners], vectors[pool]))
+    near = wanted_distances(vectors[owners], vectors, pool, ~unfit)
     order = np.argsort(near, axis=1)
     pool, near = np.take_along_axis(pool, order, 1), np.take_along_axis(near, order, 1)
-    members = vectors[pool]
     alive = np.isfinite(near)
     chosen = np.repeat(owners[:, None], DEGREE, axis=1)
     for k in range(DEGREE):
@@ -89,7 +98,7 @@ def robust_prune(vectors: np.ndarray, owners: np.ndarray, pool: np.ndarray) -> n
         if not some.any():
             break
         chosen[some, k] = pool[rows, first][some]
-        between = squared_distances(members[rows, first], members)
+        between = wanted_distances(vectors[pool[rows, first]], vectors, pool, alive)
         alive &= ~(some[:, None] & (RELAXED**2 * between <= near))
         alive[rows, first] = False
     return chosen
